@@ -8,10 +8,16 @@ checkpoint folder, which on a cluster is shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quarry.operators import categories as ct
 from quarry.operators import dense as dn
 from quarry.operators import index as ix
 from quarry.operators import lexical as lx
+from quarry.operators import paging as pg
+from quarry.operators import products as pr
+from quarry.plans import ingest
+from quarry.plans import reports as rp
 from quarry.plans import index_build as ib
 from quarry.plans import search as sr
 from quarry.session import work_dir
@@ -165,3 +171,189 @@ def dense_top_n(spark: SparkSession, folder: str) -> DataFrame:
 def search_dense(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sr.search_dense(t.query_vectors, t.product_vectors, t.products, n=10, skip=1)
+
+
+# ---- categories and crawl state ------------------------------------------------------
+
+def flatten_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return ct.flatten_categories(Tables(spark, folder).category_trees)
+
+
+def dedupe_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return ct.dedupe_categories(flatten_categories(spark, folder))
+
+
+def category_names(spark: SparkSession, folder: str) -> DataFrame:
+    return ct.category_names(flatten_categories(spark, folder))
+
+
+def category_tree_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return ct.category_tree_changes(Tables(spark, folder).category_trees, dedupe_categories(spark, folder))
+
+
+def seed_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert fresh cursors from the latest tree and store the result as a new crawl-state table."""
+    t = Tables(spark, folder)
+    seeded = ct.seed_categories(t.crawl_state, ct.seed_rows(t.category_trees))
+    return _store(seeded, work_dir(spark, "crawl-state"))
+
+
+def pending_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return ct.pending_categories(Tables(spark, folder).crawl_state)
+
+
+def plan_page_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return ct.plan_page_requests(Tables(spark, folder).crawl_state)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    """Write a table and return it read back, cutting the lineage behind it."""
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+# ---- paged crawl ---------------------------------------------------------------------
+
+def accept_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return pg.accept_pages(Tables(spark, folder).page_responses)
+
+
+def explode_products(spark: SparkSession, folder: str) -> DataFrame:
+    responses = Tables(spark, folder).page_responses
+    return pg.explode_products(responses, pg.accept_pages(responses))
+
+
+def crawl_progress(spark: SparkSession, folder: str) -> DataFrame:
+    responses = Tables(spark, folder).page_responses
+    return pg.crawl_progress(responses, pg.accept_pages(responses))
+
+
+def crawl_error_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine unusable pages as a table and return it."""
+    return _store(pg.crawl_error_pages(Tables(spark, folder).page_responses), work_dir(spark, "quarantine"))
+
+
+def crawl_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    responses = Tables(spark, folder).page_responses
+    accepted = pg.accept_pages(responses)
+    return pg.crawl_run_summary(responses, accepted, pg.crawl_progress(responses, accepted))
+
+
+def _latest_run_id(responses: DataFrame) -> int:
+    return pg.latest_run(responses).first()["run_id"]
+
+
+def _one_run(responses: DataFrame, run_id: int) -> DataFrame:
+    return responses.where(F.col("run_id") == F.lit(run_id))
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run's batch, every category together."""
+    responses = Tables(spark, folder).page_responses
+    run = _one_run(responses, _latest_run_id(responses))
+    return pg.union_batches(pg.explode_products(run, pg.accept_pages(run)))
+
+
+def advance_cursors(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the latest run's progress to the stored cursors; store the result as a new table."""
+    t = Tables(spark, folder)
+    responses = t.page_responses
+    run = _one_run(responses, _latest_run_id(responses))
+    progress = pg.crawl_progress(run, pg.accept_pages(run))
+    return _store(ct.advance_cursors(t.crawl_state, progress), work_dir(spark, "crawl-state"))
+
+
+def replay_crawl_runs(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    responses = t.page_responses
+    progress = pg.crawl_progress(responses, pg.accept_pages(responses))
+    return ct.replay_crawl_runs(t.crawl_state, progress, pg.run_starts(responses))
+
+
+def land_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the latest run's products under its run date and return them read back."""
+    responses = Tables(spark, folder).page_responses
+    return ingest.land_run(responses, _latest_run_id(responses), work_dir(spark, "landed"))
+
+
+def fetch_products_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest crawl run end to end: land, advance cursors, quarantine errors."""
+    t = Tables(spark, folder)
+    responses = t.page_responses
+    result = ingest.fetch_products_run(
+        responses, t.crawl_state, _latest_run_id(responses), work_dir(spark, "crawl-run")
+    )
+    return result.batch
+
+
+# ---- products ------------------------------------------------------------------------
+
+def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.clean_products(Tables(spark, folder).landed_products)[0]
+
+
+def insert_new_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every clean landed row into a working copy of the product table, appending only new ids."""
+    t = Tables(spark, folder)
+    path = work_dir(spark, "products")
+    t.products.select(*pr.PRODUCT_COLUMNS).write.parquet(path)
+    return pr.append_new_products(path, pr.clean_products(t.landed_products)[0])
+
+
+def new_products_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return pr.new_products_by_day(t.products, t.landed_products)
+
+
+def landed_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return pr.landed_quality_by_day(Tables(spark, folder).landed_products)
+
+
+def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return pr.category_coverage(t.crawl_state, t.page_responses, t.landed_products, t.products)
+
+
+def refresh_index_after_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert all unseen landed products, then rebuild the index over the grown table."""
+    merged = insert_new_products(spark, folder)
+    return ib.write_index(merged, work_dir(spark, "index")).postings
+
+
+def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed if needed, crawl and land the latest run, advance cursors, load its new products."""
+    t = Tables(spark, folder)
+    responses = t.page_responses
+    return ingest.daily_ingest(
+        t.category_trees, t.crawl_state, responses, t.products, _latest_run_id(responses), work_dir(spark, "daily")
+    ).products
+
+
+# ---- front door and reports ----------------------------------------------------------
+
+def serve_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return sr.serve_search_requests(ib.build_index(t.products), t.search_requests, t.query_vectors,
+                                    t.product_vectors, t.products)
+
+
+def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rp.zero_result_queries(ib.build_index(t.products), t.search_requests)
+
+
+def unknown_query_terms(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rp.unknown_query_terms(ib.build_index(t.products), t.search_requests)
+
+
+def bm25_dense_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    lexical = sr.search_bm25(ib.build_index(t.products), t.search_requests, n=10)
+    dense = dn.dense_top_n(t.query_vectors, dn.dense_candidates(t.product_vectors, t.products), n=10, skip=0)
+    return rp.bm25_dense_overlap(lexical, dense, t.search_requests, t.query_vectors)
+
+
+def vector_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rp.vector_backlog(t.products, t.product_vectors)

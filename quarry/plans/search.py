@@ -52,3 +52,51 @@ def search_dense(query_vectors: DataFrame, product_vectors: DataFrame, products:
     ranked = dn.dense_top_n(query_vectors, candidates, n=n, skip=skip)
     names = products.select(ID, "name")
     return ranked.join(names, ID, "left").select("query_id", "rank", ID, "name", "score")
+
+
+LEXICAL = "bm25"
+DENSE = "BERT"
+MODEL_TYPES = (LEXICAL, DENSE)
+DEFAULT_N = 10
+
+
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """One row per query id: a request logged twice is the same request."""
+    return requests.dropDuplicates(["query_id"])
+
+
+def rejected_requests(requests: DataFrame) -> DataFrame:
+    """Requests naming no known ranker (model type null or not exactly one of ``MODEL_TYPES``)."""
+    known = F.col("model_type").isin(*MODEL_TYPES)
+    return distinct_requests(requests).where(F.col("model_type").isNull() | ~known)
+
+
+def serve_search_requests(index: LexicalIndex, requests: DataFrame, query_vectors: DataFrame,
+                          product_vectors: DataFrame, products: DataFrame) -> DataFrame:
+    """Answer every request with the ranker and result count it asked for.
+
+    Each ranker runs once for the largest count any of its requests asks for; every
+    request then keeps its own first ``top_n`` ranks (10 when null, none when not positive).
+    """
+    reqs = distinct_requests(requests).select(
+        "query_id", "query", "model_type", F.coalesce("top_n", F.lit(DEFAULT_N)).alias("n")
+    ).where(F.col("model_type").isin(*MODEL_TYPES) & (F.col("n") > 0) & F.col("query").isNotNull())
+    limits = reqs.groupBy("model_type").agg(F.max("n").alias("n"))
+    max_n = {row["model_type"]: row["n"] for row in limits.collect()}
+    parts = []
+    if LEXICAL in max_n:
+        lexical = reqs.where(F.col("model_type") == LEXICAL)
+        parts.append(search_bm25(index, lexical, n=max_n[LEXICAL]).withColumn("model_type", F.lit(LEXICAL)))
+    if DENSE in max_n:
+        dense_ids = reqs.where(F.col("model_type") == DENSE).select("query_id")
+        vectors = query_vectors.join(dense_ids, "query_id", "left_semi")
+        parts.append(search_dense(vectors, product_vectors, products, n=max_n[DENSE], skip=1)
+                     .withColumn("model_type", F.lit(DENSE)))
+    spark = requests.sparkSession
+    schema = "query_id bigint, model_type string, rank int, product_id bigint, name string, score double"
+    if not parts:
+        return spark.createDataFrame([], schema)
+    ranked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return ranked.join(reqs.select("query_id", "n"), "query_id").where(F.col("rank") <= F.col("n")).select(
+        "query_id", "model_type", "rank", ID, "name", "score"
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,10 +25,17 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "qua
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; jobs write their tables below it."""
+    """The shared folder the cluster names for checkpoints; jobs write their tables below it.
+
+    A local-mode session without one gets a fresh temporary folder (the only case where a
+    machine-local folder is shared by every executor); on a cluster it must be configured.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint folder is set: set spark.checkpoint.dir (or call "
