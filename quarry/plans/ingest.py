@@ -106,3 +106,22 @@ def daily_ingest(trees: DataFrame, state: DataFrame | None, responses: DataFrame
     products.select(*pr.PRODUCT_COLUMNS).write.mode("overwrite").parquet(table)
     merged = pr.append_new_products(table, clean, RUN_ORDER)
     return DailyIngest(crawl, trees.sparkSession.read.parquet(f"{out}/rejects"), merged)
+
+
+DAY_ORDER = ["landed_at", "batch_file", "category_id"]
+
+
+def load_landed_day(spark, landed_root: str, run_date: str, products_path: str, rejects_path: str,
+                    multi_line: bool = False) -> DataFrame:
+    """Clean one landed day and append its unseen products to the table at ``products_path``.
+
+    Rejected rows (null id, unusable price) go to ``rejects_path/run_date=D`` with their
+    reason; one bad row never blocks the rest.  Loading the same day again appends nothing
+    and rewrites the same rejects.
+    """
+    from quarry.sources.landed import scan_landed_json
+
+    landed = scan_landed_json(spark, landed_root, run_date, multi_line)
+    clean, rejects = pr.clean_products(landed)
+    rejects.write.mode("overwrite").parquet(f"{rejects_path}/run_date={run_date}")
+    return pr.append_new_products(products_path, clean, DAY_ORDER)
