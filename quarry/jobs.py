@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import categories as ct
 from quarry.operators import dense as dn
+from quarry.operators import embeddings as emb
 from quarry.operators import index as ix
 from quarry.operators import lexical as lx
 from quarry.operators import paging as pg
@@ -357,3 +358,20 @@ def bm25_dense_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def vector_backlog(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return rp.vector_backlog(t.products, t.product_vectors)
+
+
+# ---- encoding ------------------------------------------------------------------------
+
+def embed_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors for every named product and every distinct logged query text (default encoder)."""
+    t = Tables(spark, folder)
+    names = emb.embed_texts(t.products, "product_id", "name").select(
+        F.lit("product").alias("source"), F.col("product_id").alias("id"), "text", "embedding")
+    queries = emb.embed_texts(lx.distinct_queries(t.search_requests), "query_id", "query").select(
+        F.lit("query").alias("source"), F.col("query_id").alias("id"), "text", "embedding")
+    return names.unionByName(queries)
+
+
+def search_dense_text(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return sr.search_dense_text(t.products, t.search_requests, n=10, skip=1)

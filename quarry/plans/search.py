@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators import dense as dn
+from quarry.operators import embeddings as emb
 from quarry.operators import lexical as lx
 from quarry.plans.index_build import LexicalIndex
 
@@ -100,3 +101,20 @@ def serve_search_requests(index: LexicalIndex, requests: DataFrame, query_vector
     return ranked.join(reqs.select("query_id", "n"), "query_id").where(F.col("rank") <= F.col("n")).select(
         "query_id", "model_type", "rank", ID, "name", "score"
     )
+
+
+def search_dense_text(products: DataFrame, requests: DataFrame, n: int = 10, skip: int = 1,
+                      encoder_factory=None) -> DataFrame:
+    """Dense search from raw text: encode names and query texts, rank by cosine, skip the best hit.
+
+    Products with a null name are not encoded (they cannot be shown); each distinct query
+    text is encoded once.
+    """
+    names = emb.embed_texts(products, ID, "name", encoder_factory)
+    queries = lx.distinct_queries(requests)
+    texts = queries.select(F.col("query").alias(TEXT_KEY)).distinct()
+    encoded = emb.embed_texts(texts, TEXT_KEY, TEXT_KEY, encoder_factory).select(
+        F.col(TEXT_KEY).alias("text_key"), "embedding")
+    vectors = queries.join(encoded, queries["query"] == encoded["text_key"]).select("query_id", "embedding")
+    ranked = dn.dense_top_n(vectors, names.select(ID, "embedding"), n=n, skip=skip)
+    return ranked.join(products.select(ID, "name"), ID, "left").select("query_id", "rank", ID, "name", "score")
