@@ -25,7 +25,7 @@ def utc_date(ts: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Double value of a decimal text such as ``10``, ``12.5`` or `` 8.0 ``; null otherwise."""
-    trimmed = F.trim(text)
+    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
