@@ -112,12 +112,13 @@ def query_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _query_side(spark: SparkSession, folder: str):
     index = ib.build_index(Tables(spark, folder).products)
-    counts = query_term_counts(spark, folder)
-    return index, counts, lx.query_term_weights(counts, index.document_frequencies, index.corpus_stats)
+    terms = lx.query_terms(analyze_queries(spark, folder))
+    weights = lx.query_term_weights(terms, index.document_frequencies, index.corpus_stats)
+    return index, terms.drop("first_pos"), weights
 
 
 def query_term_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return _query_side(spark, folder)[2]
+    return _query_side(spark, folder)[2].drop("first_pos")
 
 
 def match_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +133,7 @@ def bm25_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bm25_term_contributions(spark: SparkSession, folder: str) -> DataFrame:
     index, _, weights = _query_side(spark, folder)
-    return lx.bm25_term_contributions(weights, index.term_weights)
+    return lx.bm25_term_contributions(weights, index.term_weights).drop("first_pos")
 
 
 def bm25_top_n(spark: SparkSession, folder: str) -> DataFrame:

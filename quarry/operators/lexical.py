@@ -49,15 +49,24 @@ def analyze_queries(queries: DataFrame, key: str = "query_id", drop_stopwords: b
     )
 
 
-def query_term_counts(analyzed: DataFrame, key: str = "query_id") -> DataFrame:
-    """``(key, term, count, query_length)`` for each distinct term of each analyzed query."""
+def query_terms(analyzed: DataFrame, key: str = "query_id") -> DataFrame:
+    """Distinct terms per query with count, query length and first position in the query."""
     return (
-        analyzed.select(key, "query_length", F.explode("terms").alias("term"))
+        analyzed.select(key, "query_length", F.posexplode("terms").alias("pos", "term"))
         .groupBy(key, "term")
-        .agg(F.count(F.lit(1)).alias("count"), F.first("query_length").alias("query_length"))
+        .agg(
+            F.count(F.lit(1)).alias("count"),
+            F.first("query_length").alias("query_length"),
+            F.min("pos").alias("first_pos"),
+        )
     )
 
 
+def query_term_counts(analyzed: DataFrame, key: str = "query_id") -> DataFrame:
+    """``(key, term, count, query_length)`` for each distinct term of each analyzed query."""
+    return query_terms(analyzed, key).select(key, "term", "count", "query_length")
+
+
 def normalized_tf(postings: DataFrame, lengths: DataFrame) -> DataFrame:
     """``tf / doc_length`` per posting."""
     return postings.join(lengths, ID).select(
@@ -86,11 +95,16 @@ def bm25_term_weights(postings: DataFrame, lengths: DataFrame, idfs: DataFrame,
 
 def query_term_weights(term_counts: DataFrame, dfs: DataFrame, stats: DataFrame, key: str = "query_id",
                        k: float = K1, b: float = B) -> DataFrame:
-    """Query-side weight: the same formula with the query as the document; unknown terms have df 0."""
+    """Query-side weight: the same formula with the query as the document; unknown terms have df 0.
+
+    A ``first_pos`` column on the input is carried through, so scores can add terms in
+    query order.
+    """
+    extra = ["first_pos"] if "first_pos" in term_counts.columns else []
     return (
         term_counts.join(dfs, "term", "left")
         .select(
-            key, "term",
+            key, "term", *extra,
             bm25_weight(
                 idf(stats.select("n_docs").scalar(), F.coalesce(F.col("df"), F.lit(0))),
                 F.col("count"), F.col("query_length"), stats.select("avg_doc_length").scalar(), k, b,
@@ -111,18 +125,25 @@ def match_postings(term_counts: DataFrame, postings: DataFrame, lengths: DataFra
 
 def bm25_term_contributions(term_weights: DataFrame, doc_weights: DataFrame, key: str = "query_id") -> DataFrame:
     """Per (query, term, product): both weights and their product, which sum to the score."""
+    extra = ["first_pos"] if "first_pos" in term_weights.columns else []
     return term_weights.withColumnRenamed("weight", "query_weight").join(
-        doc_weights.withColumnRenamed("weight", "doc_weight"), "term"
+        doc_weights.select("term", ID, F.col("weight").alias("doc_weight")), "term"
     ).select(key, "term", ID, "query_weight", "doc_weight",
-             (F.col("query_weight") * F.col("doc_weight")).alias("contribution"))
+             (F.col("query_weight") * F.col("doc_weight")).alias("contribution"), *extra)
 
 
 def bm25_scores(term_weights: DataFrame, doc_weights: DataFrame, key: str = "query_id") -> DataFrame:
-    """Score of every product sharing at least one term with a query; zero scores are kept."""
-    return (
-        bm25_term_contributions(term_weights, doc_weights, key)
-        .groupBy(key, ID)
-        .agg(F.sum("contribution").alias("score"))
+    """Score of every product sharing at least one term with a query; zero scores are kept.
+
+    A product shares at most the query's distinct terms, so each group is small; its
+    contributions are added in query-term order (term order when positions are absent),
+    which makes a score independent of partitioning and equal to the sequential sum.
+    """
+    contributions = bm25_term_contributions(term_weights, doc_weights, key)
+    order = "first_pos" if "first_pos" in contributions.columns else "term"
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col("contribution").alias("c"))))
+    return contributions.groupBy(key, ID).agg(
+        F.aggregate(ordered, F.lit(0.0), lambda acc, x: acc + x["c"]).alias("score")
     )
 
 

@@ -28,7 +28,7 @@ def lexical_ranking(index: LexicalIndex, queries: DataFrame, n: int = 10, drop_s
     """``(query_text, rank, product_id, score)`` for distinct query texts."""
     texts = _text_keyed(queries)
     analyzed = lx.analyze_queries(texts, TEXT_KEY, drop_stopwords)
-    counts = lx.query_term_counts(analyzed, TEXT_KEY)
+    counts = lx.query_terms(analyzed, TEXT_KEY)
     q_weights = lx.query_term_weights(counts, index.document_frequencies, index.corpus_stats, TEXT_KEY)
     scores = lx.bm25_scores(q_weights, index.term_weights, TEXT_KEY)
     return lx.top_n(scores, n, TEXT_KEY)
