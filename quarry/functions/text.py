@@ -44,10 +44,14 @@ def tokenize(text: Column) -> Column:
     )
 
 
+def is_stop_word(token: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
+    """Membership in the stop list; a long ``IN`` list is planned as a hash-set lookup."""
+    return token.isin(*stop_words)
+
+
 def drop_stop_words(tokens: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
     """Remove stop words, keeping order and repeats (array_except would also drop repeats)."""
-    stop = F.array(*[F.lit(w) for w in stop_words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    return F.filter(tokens, lambda t: ~is_stop_word(t, stop_words))
 
 
 def split_query(text: Column) -> Column:

@@ -32,10 +32,20 @@ def remove_stopwords(tokenized: DataFrame) -> DataFrame:
     return tokenized.select(ID, drop_stop_words(F.col("tokens")).alias("tokens"))
 
 
+def stem_distinct(words: DataFrame) -> DataFrame:
+    """``(word, stem)`` for a frame of distinct words.
+
+    The words are spread round-robin over the cluster's cores first: the vocabulary is
+    small in bytes, so adaptive execution would otherwise coalesce it into a couple of
+    tasks, yet stemming it is CPU-bound.  An explicit partition count is never coalesced.
+    """
+    parallelism = words.sparkSession.sparkContext.defaultParallelism
+    return stem_words(words.repartition(parallelism), "word", "stem")
+
+
 def stem_vocabulary(filtered: DataFrame) -> DataFrame:
     """``(word, stem)`` for every distinct token of a token-list table."""
-    words = filtered.select(F.explode("tokens").alias("word")).distinct()
-    return stem_words(words, "word", "stem")
+    return stem_distinct(filtered.select(F.explode("tokens").alias("word")).distinct())
 
 
 def _stemmed_tokens(filtered: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
@@ -71,12 +81,13 @@ def term_frequencies_from_tokens(filtered: DataFrame, vocabulary: DataFrame | No
     shrink repeated words map-side; distinct words of one product may share a stem, so the
     counts are summed again per ``(term, product_id)``.
     """
-    vocab = vocabulary if vocabulary is not None else stem_vocabulary(filtered)
     word_counts = (
         filtered.select(ID, F.explode("tokens").alias("word"))
         .groupBy("word", ID)
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    # Derived from the counts, so the token pipeline runs once and its shuffle is reused.
+    vocab = vocabulary if vocabulary is not None else stem_distinct(word_counts.select("word").distinct())
     return (
         word_counts.join(vocab, "word")
         .groupBy(F.col("stem").alias("term"), ID)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.porter import stem_words
 from quarry.functions.scoring import B, K1, bm25_weight, idf
-from quarry.functions.text import ENGLISH_STOP_WORDS, split_query
+from quarry.functions.text import is_stop_word, split_query
 
 ID = "product_id"
 
@@ -31,8 +31,7 @@ def analyze_queries(queries: DataFrame, key: str = "query_id", drop_stopwords: b
     """
     pieces = split_query(F.col("query"))
     if drop_stopwords:
-        stop = F.array(*[F.lit(w) for w in ENGLISH_STOP_WORDS])
-        pieces = F.filter(pieces, lambda p: (p != F.lit("")) & ~F.array_contains(stop, p))
+        pieces = F.filter(pieces, lambda p: (p != F.lit("")) & ~is_stop_word(p))
     split = queries.select(key, pieces.alias("pieces"))
     exploded = split.select(key, F.posexplode("pieces").alias("pos", "word"))
     vocab = stem_words(exploded.select("word").distinct(), "word", "stem")

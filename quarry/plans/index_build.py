@@ -2,8 +2,10 @@
 
 The index is six tables:
 
-* ``postings``: ``(term, product_id, tf)``, range-partitioned and sorted by term so that a
-  search for a few terms reads only the row groups holding them;
+* ``postings``: ``(term, product_id, tf)``, sorted by term within each file so that a
+  search for a few terms reads only the row groups holding them (files keep the
+  aggregate's (term, product) hash layout, so a very common term is spread over many
+  files, and no sampling pass re-runs the token pipeline as a range partitioning would);
 * ``doc_stats``: ``(product_id, doc_length, num_unique_words)``;
 * ``corpus_stats``: one row ``(n_docs, n_tokens, avg_doc_length)``;
 * ``document_frequencies``: ``(term, df)``;
@@ -69,20 +71,25 @@ def build_index(products: DataFrame, id_col: str = "product_id", text_col: str =
                 k: float = K1, b: float = B) -> LexicalIndex:
     """Lazy index over a product snapshot; every table is one plan over the same scan.
 
-    Stemming does not change the number of tokens, so document lengths come from the
-    stop-word-free token lists directly; distinct terms per product are the product's
-    posting count.
+    Document lengths and distinct-term counts are aggregates of the postings.
     """
     filtered = ix.remove_stopwords(ix.tokenize_names(products, id_col, text_col))
     postings = ix.term_frequencies_from_tokens(filtered)
-    return _derived(postings, _doc_stats(filtered, postings), ix.product_metadata(products, id_col, text_col), k, b)
-
-
-def _doc_stats(filtered: DataFrame, postings: DataFrame) -> DataFrame:
-    unique = postings.groupBy("product_id").agg(F.count(F.lit(1)).cast("int").alias("num_unique_words"))
-    return filtered.select("product_id", F.size("tokens").cast("int").alias("doc_length")).join(
-        unique, "product_id", "left"
-    ).select("product_id", "doc_length", F.coalesce("num_unique_words", F.lit(0)).alias("num_unique_words"))
+    return _derived(postings, _doc_stats(products, id_col, postings), ix.product_metadata(products, id_col, text_col),
+                    k, b)
+
+
+def _doc_stats(products: DataFrame, id_col: str, postings: DataFrame) -> DataFrame:
+    """Lengths from the postings (stemming keeps the token count; a product's distinct terms are
+    its postings), left-joined from the id column alone so empty documents get zeros without
+    tokenizing the names again."""
+    per_doc = postings.groupBy("product_id").agg(
+        F.sum("tf").cast("int").alias("doc_length"), F.count(F.lit(1)).cast("int").alias("num_unique_words"))
+    return products.select(F.col(id_col).alias("product_id")).join(per_doc, "product_id", "left").select(
+        "product_id",
+        F.coalesce("doc_length", F.lit(0)).alias("doc_length"),
+        F.coalesce("num_unique_words", F.lit(0)).alias("num_unique_words"),
+    )
 
 
 def write_index(products: DataFrame, folder: str, id_col: str = "product_id", text_col: str = "name",
@@ -97,12 +104,11 @@ def write_index(products: DataFrame, folder: str, id_col: str = "product_id", te
     filtered = ix.remove_stopwords(ix.tokenize_names(products, id_col, text_col))
     (
         ix.term_frequencies_from_tokens(filtered)
-        .repartitionByRange("term")
         .sortWithinPartitions("term", "product_id")
         .write.mode("overwrite").parquet(f"{folder}/postings")
     )
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings")
-    _doc_stats(filtered, postings).write.mode("overwrite").parquet(f"{folder}/doc_stats")
+    _doc_stats(products, id_col, postings).write.mode("overwrite").parquet(f"{folder}/doc_stats")
     ix.product_metadata(products, id_col, text_col).write.mode("overwrite").parquet(f"{folder}/metadata")
     doc_stats = spark.read.schema(DOC_STATS_SCHEMA).parquet(f"{folder}/doc_stats")
     ix.corpus_stats(doc_stats).coalesce(1).write.mode("overwrite").parquet(f"{folder}/corpus_stats")
@@ -111,8 +117,7 @@ def write_index(products: DataFrame, folder: str, id_col: str = "product_id", te
     weights = lx.bm25_term_weights(partial.postings, partial.lengths(),
                                    lx.idf_weights(partial.document_frequencies, partial.corpus_stats),
                                    partial.corpus_stats, k, b)
-    weights.repartitionByRange("term").sortWithinPartitions("term", "product_id").write.mode(
-        "overwrite").parquet(f"{folder}/term_weights")
+    weights.sortWithinPartitions("term", "product_id").write.mode("overwrite").parquet(f"{folder}/term_weights")
     return read_index(spark, folder)
 
 
