@@ -376,3 +376,8 @@ def embed_texts(spark: SparkSession, folder: str) -> DataFrame:
 def search_dense_text(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sr.search_dense_text(t.products, t.search_requests, n=10, skip=1)
+
+
+def approx_dense_top_n(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return dn.approx_dense_top_n(t.query_vectors, dn.dense_candidates(t.product_vectors, t.products), n=10)
