@@ -18,7 +18,7 @@ UNION ALL
 SELECT product_id, name, price, colour, brand_name, category_id, is_selling_fast, facet_groups FROM (
   SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY landed_at, run_date, batch_file, category_id,
          name NULLS FIRST, price NULLS FIRST, colour NULLS FIRST, brand_name NULLS FIRST,
-         is_selling_fast NULLS FIRST) AS rn
+         is_selling_fast NULLS FIRST, facet_groups NULLS FIRST) AS rn
   FROM ({CLEAN_PRODUCT_ROWS}) WHERE product_id NOT IN (SELECT product_id FROM products)
 ) WHERE rn = 1
 """
