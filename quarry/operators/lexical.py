@@ -18,8 +18,12 @@ ID = "product_id"
 
 
 def distinct_queries(requests: DataFrame, key: str = "query_id") -> DataFrame:
-    """One ``(key, query)`` row per key with a non-null query; repeated deliveries count once."""
-    return requests.where(F.col("query").isNotNull()).select(key, "query").dropDuplicates([key])
+    """One ``(key, query)`` row per key with a non-null query; repeated deliveries count once.
+
+    Deliveries of one request are whole-row copies, so a hash ``distinct`` (partially
+    aggregated map-side) replaces a keyed de-duplication that would have to sort.
+    """
+    return requests.where(F.col("query").isNotNull()).select(key, "query").distinct()
 
 
 def analyze_queries(queries: DataFrame, key: str = "query_id", drop_stopwords: bool = False) -> DataFrame:

@@ -30,8 +30,9 @@ def parse_decimal(text: Column) -> Column:
 
 
 def distinct_pages(responses: DataFrame) -> DataFrame:
-    """One row per (run, category, page): stored copies of a page are identical."""
-    return responses.dropDuplicates(PAGE_KEY)
+    """One row per (run, category, page): stored copies of a page are identical rows, so a hash
+    ``distinct`` (combined map-side) replaces a keyed de-duplication that would sort the bodies."""
+    return responses.distinct()
 
 
 def classify(body: Column):

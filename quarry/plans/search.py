@@ -21,7 +21,7 @@ TEXT_KEY = "query_text"
 
 
 def _text_keyed(queries: DataFrame) -> DataFrame:
-    return queries.select(F.col("query").alias(TEXT_KEY), "query").dropDuplicates([TEXT_KEY])
+    return queries.select(F.col("query").alias(TEXT_KEY), "query").distinct()
 
 
 def lexical_ranking(index: LexicalIndex, queries: DataFrame, n: int = 10, drop_stopwords: bool = False) -> DataFrame:
@@ -62,8 +62,8 @@ DEFAULT_N = 10
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per query id: a request logged twice is the same request."""
-    return requests.dropDuplicates(["query_id"])
+    """One row per query id: a request logged twice is the same request (a whole-row copy)."""
+    return requests.distinct()
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
