@@ -234,6 +234,15 @@ def porter_stem(word: str) -> Column:
     return F.expr(porter_stem_sql(f"`{word}`"))
 
 
+def stem_each(words: str) -> Column:
+    """Porter stem of every element of the string-array column named ``words``, in place.
+
+    For short arrays over few rows (query texts), where a vocabulary join would cost more
+    shuffles than the stemming it saves.
+    """
+    return F.expr(f"transform(`{words}`, piece -> {porter_stem_sql('piece')})")
+
+
 def stem_words(df: DataFrame, word_col: str = "word", stem_col: str = "stem") -> DataFrame:
     """Add ``stem_col``, the Porter stem of ``word_col``.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.porter import stem_words
+from quarry.functions.porter import stem_each
 from quarry.functions.scoring import B, K1, bm25_weight, idf
 from quarry.functions.text import is_stop_word, split_query
 
@@ -30,26 +30,15 @@ def analyze_queries(queries: DataFrame, key: str = "query_id", drop_stopwords: b
     """``(key, terms, query_length)``: the query lower-cased, split and stemmed.
 
     By default empty edge pieces and stop words stay and count in the length, as the
-    ranker has always scored them.  ``drop_stopwords=True`` removes empty pieces and stop
+    ranker has always scored them.  Query pieces are stemmed in place (a query is a few
+    words), so analysis is a single projection.  ``drop_stopwords=True`` removes empty pieces and stop
     words before stemming and counting.
     """
     pieces = split_query(F.col("query"))
     if drop_stopwords:
         pieces = F.filter(pieces, lambda p: (p != F.lit("")) & ~is_stop_word(p))
     split = queries.select(key, pieces.alias("pieces"))
-    exploded = split.select(key, F.posexplode("pieces").alias("pos", "word"))
-    vocab = stem_words(exploded.select("word").distinct(), "word", "stem")
-    stemmed = (
-        exploded.join(vocab, "word")
-        .groupBy(key)
-        .agg(F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("pairs"))
-        .select(key, F.transform("pairs", lambda p: p["stem"]).alias("stemmed"))
-    )
-    return split.join(stemmed, key, "left").select(
-        key,
-        F.coalesce("stemmed", F.array().cast("array<string>")).alias("terms"),
-        F.size("pieces").cast("int").alias("query_length"),
-    )
+    return split.select(key, stem_each("pieces").alias("terms"), F.size("pieces").cast("int").alias("query_length"))
 
 
 def query_terms(analyzed: DataFrame, key: str = "query_id") -> DataFrame:
