@@ -381,3 +381,9 @@ def search_dense_text(spark: SparkSession, folder: str) -> DataFrame:
 def approx_dense_top_n(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return dn.approx_dense_top_n(t.query_vectors, dn.dense_candidates(t.product_vectors, t.products), n=10)
+
+
+def price_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored products whose clean landed prices differ from the stored price."""
+    t = Tables(spark, folder)
+    return pr.price_drift(t.products, pr.clean_products(t.landed_products)[0])

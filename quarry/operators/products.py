@@ -116,8 +116,14 @@ def landed_quality_by_day(landed: DataFrame) -> DataFrame:
         F.count_if(reason == "bad_price").alias("bad_prices"),
         F.count_if(utc_date(F.col("landed_at")) > F.col("run_date")).alias("late_rows"),
     )
-    whole_rows = landed.groupBy(*landed.columns).count().groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("distinct_rows")
+    # Distinct whole rows via a 96-bit fingerprint of the row's JSON (nulls written out, so
+    # they compare equal): the shuffle carries 16 bytes per row instead of the row itself.
+    # A false match needs a 96-bit collision within one day.
+    text = F.to_json(F.struct(*[F.col(c) for c in landed.columns]), {"ignoreNullFields": "false"})
+    whole_rows = (
+        landed.select("run_date", F.xxhash64(text).alias("h1"), F.hash(text).alias("h2"))
+        .distinct()
+        .groupBy("run_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
     )
     multi = (
         landed.where(F.col("id").isNotNull())
@@ -149,3 +155,27 @@ def category_coverage(state: DataFrame, responses: DataFrame, landed: DataFrame,
             F.coalesce("stored_products", F.lit(0)).alias("stored_products"),
         )
     )
+
+
+def price_drift(products: DataFrame, clean: DataFrame) -> DataFrame:
+    """Stored products whose landed prices differ from the stored price.
+
+    The product table is insert-only, so later price changes in the feed never reach it;
+    this report shows, per stored product with at least one differing clean landed row,
+    how many landed rows there are, how many differ, the landed price range and the first
+    and last landed day.
+    """
+    stored = products.select("product_id", F.col("price").alias("stored_price"))
+    landed = clean.select("product_id", "price", "run_date").join(stored, "product_id")
+    return (
+        landed.groupBy("product_id", "stored_price")
+        .agg(
+            F.count(F.lit(1)).alias("landed_rows"),
+            F.count_if(F.col("price") != F.col("stored_price")).alias("differing_rows"),
+            F.min("price").alias("min_landed_price"),
+            F.max("price").alias("max_landed_price"),
+            F.min("run_date").alias("first_landed"),
+            F.max("run_date").alias("last_landed"),
+        )
+        .where(F.col("differing_rows") > 0)
+    )

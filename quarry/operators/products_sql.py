@@ -55,3 +55,13 @@ SELECT s.category_id, s.complete, coalesce(s."offset", 0) AS "offset",
        (SELECT count(*) FROM products p WHERE p.category_id = s.category_id) AS stored_products
 FROM crawl_state s
 """
+
+PRICE_DRIFT = f"""
+SELECT c.product_id, p.price AS stored_price, count(*) AS landed_rows,
+       count(*) FILTER (WHERE c.price <> p.price) AS differing_rows,
+       min(c.price) AS min_landed_price, max(c.price) AS max_landed_price,
+       min(c.run_date) AS first_landed, max(c.run_date) AS last_landed
+FROM ({CLEAN_PRODUCT_ROWS}) c JOIN products p USING (product_id)
+GROUP BY c.product_id, p.price
+HAVING count(*) FILTER (WHERE c.price <> p.price) > 0
+"""

@@ -50,3 +50,11 @@ def test_stem_cases(spark):
     assert got.pop(None) is None
     wrong = {w: (got[w], s) for w, s in CASES.items() if got[w] != s}
     assert not wrong
+
+
+def test_stop_list_is_sparks_english_list(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from quarry.functions.text import ENGLISH_STOP_WORDS
+
+    assert list(ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
