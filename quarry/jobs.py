@@ -111,7 +111,7 @@ def query_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _query_side(spark: SparkSession, folder: str):
-    index = ib.build_index(Tables(spark, folder).products)
+    index = stored_index(spark, folder)
     terms = lx.query_terms(analyze_queries(spark, folder))
     weights = lx.query_term_weights(terms, index.document_frequencies, index.corpus_stats)
     return index, terms.drop("first_pos"), weights
@@ -144,14 +144,22 @@ def attach_names(spark: SparkSession, folder: str) -> DataFrame:
     return lx.attach_names(bm25_top_n(spark, folder), ix.product_metadata(Tables(spark, folder).products))
 
 
+def stored_index(spark: SparkSession, folder: str) -> ib.LexicalIndex:
+    """Build the index over the product table and store it, as searches run on a stored index.
+
+    Every index table is then a file scan; a lazily built index would re-run the token
+    pipeline inside each derived table and corpus constant.
+    """
+    return ib.write_index(Tables(spark, folder).products, work_dir(spark, "index"))
+
+
 def search_bm25(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return sr.search_bm25(ib.build_index(t.products), t.search_requests, n=10)
+    return sr.search_bm25(stored_index(spark, folder), Tables(spark, folder).search_requests, n=10)
 
 
 def search_bm25_drop_stopwords(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return sr.search_bm25(ib.build_index(t.products), t.search_requests, n=10, drop_stopwords=True)
+    return sr.search_bm25(stored_index(spark, folder), Tables(spark, folder).search_requests, n=10,
+                          drop_stopwords=True)
 
 
 # ---- dense search ---------------------------------------------------------------------
@@ -335,23 +343,23 @@ def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def serve_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return sr.serve_search_requests(ib.build_index(t.products), t.search_requests, t.query_vectors,
+    return sr.serve_search_requests(stored_index(spark, folder), t.search_requests, t.query_vectors,
                                     t.product_vectors, t.products)
 
 
 def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rp.zero_result_queries(ib.build_index(t.products), t.search_requests)
+    return rp.zero_result_queries(stored_index(spark, folder), t.search_requests)
 
 
 def unknown_query_terms(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rp.unknown_query_terms(ib.build_index(t.products), t.search_requests)
+    return rp.unknown_query_terms(stored_index(spark, folder), t.search_requests)
 
 
 def bm25_dense_overlap(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    lexical = sr.search_bm25(ib.build_index(t.products), t.search_requests, n=10)
+    lexical = sr.search_bm25(stored_index(spark, folder), t.search_requests, n=10)
     dense = dn.dense_top_n(t.query_vectors, dn.dense_candidates(t.product_vectors, t.products), n=10, skip=0)
     return rp.bm25_dense_overlap(lexical, dense, t.search_requests, t.query_vectors)
 
