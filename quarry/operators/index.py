@@ -86,8 +86,14 @@ def term_frequencies_from_tokens(filtered: DataFrame, vocabulary: DataFrame | No
         .groupBy("word", ID)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # Derived from the counts, so the token pipeline runs once and its shuffle is reused.
-    vocab = vocabulary if vocabulary is not None else stem_distinct(word_counts.select("word").distinct())
+    # The vocabulary is an aggregate of the word counts (occurrences per word), so both
+    # branches share one (word, product) shuffle and the token pipeline runs once; a bare
+    # distinct would be rewritten into a second pass over the names.
+    if vocabulary is not None:
+        vocab = vocabulary
+    else:
+        occurrences = word_counts.groupBy("word").agg(F.sum("n").alias("occurrences"))
+        vocab = stem_distinct(occurrences.where(F.col("occurrences") > 0)).drop("occurrences")
     return (
         word_counts.join(vocab, "word")
         .groupBy(F.col("stem").alias("term"), ID)
