@@ -299,7 +299,10 @@ def fetch_products_run(spark: SparkSession, folder: str) -> DataFrame:
 # ---- products ------------------------------------------------------------------------
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    return pr.clean_products(Tables(spark, folder).landed_products)[0]
+    """Clean every landed row; rejected rows are stored with their reason beside the result."""
+    clean, rejects = pr.clean_products(Tables(spark, folder).landed_products)
+    rejects.write.mode("overwrite").parquet(work_dir(spark, "rejects"))
+    return clean
 
 
 def insert_new_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +345,9 @@ def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
 # ---- front door and reports ----------------------------------------------------------
 
 def serve_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer every logged request; requests naming an unknown ranker are stored as rejects."""
     t = Tables(spark, folder)
+    sr.rejected_requests(t.search_requests).write.mode("overwrite").parquet(work_dir(spark, "rejected-requests"))
     return sr.serve_search_requests(stored_index(spark, folder), t.search_requests, t.query_vectors,
                                     t.product_vectors, t.products)
 
