@@ -30,3 +30,73 @@ FROM crawl_state s LEFT JOIN ({progress}) p USING (category_id)
 CURSORS_AFTER_LATEST_RUN = _ADVANCE.format(progress=_LATEST_RUN_PROGRESS)
 
 CURSORS_AFTER_ALL_RUNS = _ADVANCE.format(progress=_LATEST_PROGRESS_PER_CATEGORY)
+
+CHILD_LINKS = """
+WITH brands AS (
+  SELECT tree_id, b.pos - 1 AS brand_pos, json_extract(body, '$.brands[' || (b.pos - 1) || ']') AS brand
+  FROM category_trees,
+       range(1, coalesce(CASE WHEN json_valid(body) THEN json_array_length(body, '$.brands') END, 0)::BIGINT + 1) b(pos)
+), children AS (
+  SELECT tree_id, brand_pos, c.pos - 1 AS child_pos,
+         json_extract(brand, '$.children[' || (c.pos - 1) || ']') AS child
+  FROM brands,
+       range(1, coalesce(CASE WHEN json_type(brand, '$.children') = 'ARRAY'
+                              THEN json_array_length(brand, '$.children') END, 0)::BIGINT + 1) c(pos)
+)
+SELECT tree_id, brand_pos::INTEGER AS brand_pos, child_pos::INTEGER AS child_pos,
+       json_extract_string(child, '$.link.categoryId') AS category_id_raw,
+       json_extract_string(child, '$.link.webUrl') AS web_url,
+       json_extract_string(child, '$.link.appUrl') AS app_url
+FROM children
+WHERE json_type(child) = 'OBJECT' AND json_type(child, '$.link') = 'OBJECT'
+"""
+
+DEDUPED_LINKS = f"""
+SELECT tree_id, category_id,
+       arg_max(web_url, (brand_pos, child_pos)) AS web_url, arg_max(app_url, (brand_pos, child_pos)) AS app_url
+FROM (SELECT *, TRY_CAST(category_id_raw AS BIGINT) AS category_id FROM ({CHILD_LINKS})
+      WHERE web_url IS NOT NULL AND regexp_full_match(category_id_raw, '[0-9]+'))
+WHERE category_id IS NOT NULL
+GROUP BY tree_id, category_id
+"""
+
+SNAPSHOT_CHANGES = f"""
+WITH d AS ({DEDUPED_LINKS}),
+pairs AS (SELECT tree_id, lag(tree_id) OVER (ORDER BY fetched_at, tree_id) AS prev_tree_id FROM category_trees),
+cur AS (SELECT p.tree_id, d.category_id, d.web_url FROM pairs p JOIN d USING (tree_id) WHERE p.prev_tree_id IS NOT NULL),
+prev AS (SELECT p.tree_id, d.category_id, d.web_url FROM pairs p JOIN d ON d.tree_id = p.prev_tree_id)
+SELECT coalesce(c.tree_id, p.tree_id) AS tree_id, coalesce(c.category_id, p.category_id) AS category_id,
+       CASE WHEN p.web_url IS NULL THEN 'added' WHEN c.web_url IS NULL THEN 'removed' ELSE 'url_changed' END AS change,
+       p.web_url AS old_url, c.web_url AS new_url
+FROM cur c FULL OUTER JOIN prev p ON c.tree_id = p.tree_id AND c.category_id = p.category_id
+WHERE c.web_url IS DISTINCT FROM p.web_url
+"""
+
+
+def _title(expr: str) -> str:
+    """Upper-case a letter at the start or after a non-letter, lower-case other letters."""
+    return (
+        f"array_to_string(list_transform(regexp_extract_all({expr}, '\\p{{L}}+|\\P{{L}}+'), "
+        "lambda r: CASE WHEN regexp_matches(r, '^\\p{L}') THEN upper(left(r, 1)) || lower(substr(r, 2)) ELSE r END), '')"
+    )
+
+
+_NAME = _title("replace(string_split(web_url, '/')[-3], '-', ' ')")
+
+URL_NAMES = f"""
+SELECT web_url, {_NAME} AS category_name
+FROM (SELECT DISTINCT web_url FROM ({CHILD_LINKS}) WHERE web_url IS NOT NULL)
+WHERE len(string_split(web_url, '/')) >= 3
+"""
+
+SEEDED_STATE = f"""
+WITH latest AS (SELECT tree_id FROM category_trees ORDER BY fetched_at DESC, tree_id DESC LIMIT 1),
+seeds AS (
+  SELECT category_id, web_url, {_NAME} AS category_name, false AS complete, 0::BIGINT AS "offset"
+  FROM ({DEDUPED_LINKS}) WHERE tree_id = (SELECT tree_id FROM latest) AND len(string_split(web_url, '/')) >= 3
+)
+SELECT category_id, web_url, category_name, complete, "offset" FROM crawl_state
+WHERE category_id NOT IN (SELECT category_id FROM seeds)
+UNION ALL
+SELECT * FROM seeds
+"""
