@@ -80,3 +80,20 @@ SELECT r.run_id, CAST(timezone('UTC', r.run_start) AS DATE) AS run_date,
        (SELECT count(*) FROM p WHERE p.run_id = r.run_id AND complete) AS completed
 FROM runs r
 """
+
+_LATEST_RUN = """(SELECT run_id FROM page_responses GROUP BY run_id ORDER BY min(fetched_at) DESC, run_id DESC LIMIT 1)"""
+
+LATEST_RUN_PRODUCTS = f"""
+SELECT * FROM ({EXPLODED_PRODUCTS}) WHERE run_id = {_LATEST_RUN}
+"""
+
+LATEST_RUN_BATCH = f"""
+SELECT category_id, page_no, position, id, name, price, category_name FROM ({LATEST_RUN_PRODUCTS})
+"""
+
+LATEST_RUN_LANDED = f"""
+SELECT (SELECT CAST(timezone('UTC', min(fetched_at)) AS DATE) FROM page_responses WHERE run_id = {_LATEST_RUN})
+         AS run_date,
+       id, name, category_id AS categoryId, category_name AS categoryName
+FROM ({LATEST_RUN_PRODUCTS})
+"""

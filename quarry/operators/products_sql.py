@@ -65,3 +65,19 @@ FROM ({CLEAN_PRODUCT_ROWS}) c JOIN products p USING (product_id)
 GROUP BY c.product_id, p.price
 HAVING count(*) FILTER (WHERE c.price <> p.price) > 0
 """
+
+_LATEST_DAY = "(SELECT max(run_date) FROM landed_products)"
+
+LATEST_DAY_RECORDS = f"SELECT * FROM landed_products WHERE run_date = {_LATEST_DAY}"
+
+PRODUCTS_AFTER_LATEST_DAY = f"""
+SELECT product_id, name, price, colour, brand_name, category_id, is_selling_fast, facet_groups FROM products
+UNION ALL
+SELECT product_id, name, price, colour, brand_name, category_id, is_selling_fast, facet_groups FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY landed_at, batch_file, category_id,
+         name NULLS FIRST, price NULLS FIRST, colour NULLS FIRST, brand_name NULLS FIRST,
+         is_selling_fast NULLS FIRST, facet_groups NULLS FIRST) AS rn
+  FROM ({CLEAN_PRODUCT_ROWS})
+  WHERE run_date = {_LATEST_DAY} AND product_id NOT IN (SELECT product_id FROM products)
+) WHERE rn = 1
+"""
