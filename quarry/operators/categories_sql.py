@@ -100,3 +100,11 @@ WHERE category_id NOT IN (SELECT category_id FROM seeds)
 UNION ALL
 SELECT * FROM seeds
 """
+
+PLANNED_PAGE_REQUESTS = """
+SELECT category_id, page_no::INTEGER AS page_no, start + (page_no - 1) * 48 AS "offset", 48 AS "limit",
+       map(['store', 'country', 'currency', 'sizeSchema', 'lang', 'limit', 'categoryId', 'offset'],
+           ['US', 'US', 'USD', 'US', 'en-US', '48', category_id::VARCHAR,
+            (start + (page_no - 1) * 48)::VARCHAR]) AS params
+FROM (SELECT category_id, coalesce("offset", 0) AS start FROM crawl_state WHERE NOT complete), range(1, 6) r(page_no)
+"""

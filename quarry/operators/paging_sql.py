@@ -97,3 +97,39 @@ SELECT (SELECT CAST(timezone('UTC', min(fetched_at)) AS DATE) FROM page_response
        id, name, category_id AS categoryId, category_name AS categoryName
 FROM ({LATEST_RUN_PRODUCTS})
 """
+
+_RUN_ELEMENTS = f"""
+WITH kept AS (
+  SELECT p.category_id, p.page_no, p.body
+  FROM {_PAGES} p JOIN ({ACCEPTED_PAGES}) a USING (run_id, category_id, page_no)
+  WHERE a.kept AND p.run_id = {_LATEST_RUN}
+)
+SELECT category_id, page_no, pos, json_extract(body, '$.products[' || pos || ']') AS e
+FROM kept, range(json_array_length(body, '$.products')::BIGINT) r(pos)
+"""
+
+PRODUCTS_AFTER_LATEST_RUN = f"""
+WITH parsed AS (
+  SELECT CASE WHEN regexp_full_match(json_extract_string(e, '$.id'), '-?[0-9]+')
+              THEN TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) END AS product_id,
+         json_extract_string(e, '$.name') AS name,
+         CASE WHEN regexp_full_match(regexp_replace(json_extract_string(e, '$.price.current.value'), '^\\s+|\\s+$', '', 'g'),
+                                     {_DECIMAL})
+              THEN TRY_CAST(regexp_replace(json_extract_string(e, '$.price.current.value'), '^\\s+|\\s+$', '', 'g') AS DOUBLE)
+         END AS price,
+         json_extract_string(e, '$.colour') AS colour,
+         json_extract_string(e, '$.brandName') AS brand_name,
+         category_id,
+         TRY_CAST(json_extract_string(e, '$.isSellingFast') AS BOOLEAN) AS is_selling_fast,
+         from_json(json_extract(e, '$.facetGroupings'), '[{{"type": "VARCHAR", "value": "VARCHAR"}}]') AS facet_groups,
+         page_no, pos
+  FROM ({_RUN_ELEMENTS})
+)
+SELECT product_id, name, price, colour, brand_name, category_id, is_selling_fast, facet_groups FROM products
+UNION ALL
+SELECT product_id, name, price, colour, brand_name, category_id, is_selling_fast, facet_groups FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY category_id, page_no, pos) AS rn
+  FROM parsed WHERE product_id IS NOT NULL AND price IS NOT NULL
+    AND product_id NOT IN (SELECT product_id FROM products)
+) WHERE rn = 1
+"""
