@@ -19,6 +19,8 @@ COSINE_SCORES = _COSINE.format(candidates="product_vectors")
 
 _NAMED = "(SELECT * FROM product_vectors WHERE product_id IN (SELECT product_id FROM products WHERE name IS NOT NULL))"
 
+DENSE_CANDIDATES_COSINE = _COSINE.format(candidates=_NAMED)
+
 DENSE_TOP_TEN_AFTER_BEST = f"""
 SELECT query_id, (pos - 1)::INTEGER AS rank, product_id, score FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, product_id) AS pos

@@ -59,25 +59,38 @@ def duckdb_stem(word: str) -> str:
             f"ELSE coalesce(CASE {word} {irregular} END, {staged}) END")
 
 
-_FILTERED = f"""
+def _filtered(source: str) -> str:
+    return f"""
 SELECT product_id,
        list_filter(coalesce(regexp_extract_all(lower(name), '[a-z0-9_]+'), []::VARCHAR[]),
                    lambda t: NOT list_contains({_STOP_LIST}, t)) AS tokens
-FROM products
+FROM {source}
 """
 
-ANALYZED_NAMES = f"""
-SELECT product_id, list_transform(tokens, lambda t: {duckdb_stem('t')}) AS tokens FROM ({_FILTERED})
+
+def analyzed_names(source: str) -> str:
+    """Stemmed, stop-word-free name tokens of every row of ``source``."""
+    return f"""
+SELECT product_id, list_transform(tokens, lambda t: {duckdb_stem('t')}) AS tokens FROM ({_filtered(source)})
+"""
+
+
+def postings(source: str) -> str:
+    """``(term, product_id, tf)`` over the names of ``source``."""
+    return f"""
+SELECT term, product_id, count(*) AS tf
+FROM (SELECT product_id, unnest(tokens) AS term FROM ({analyzed_names(source)})) GROUP BY term, product_id
 """
 
+
+_FILTERED = _filtered("products")
+ANALYZED_NAMES = analyzed_names("products")
+
 STEMMED_VOCABULARY = f"""
 SELECT word, {duckdb_stem('word')} AS stem FROM (SELECT DISTINCT unnest(tokens) AS word FROM ({_FILTERED}))
 """
 
-POSTINGS = f"""
-SELECT term, product_id, count(*) AS tf
-FROM (SELECT product_id, unnest(tokens) AS term FROM ({ANALYZED_NAMES})) GROUP BY term, product_id
-"""
+POSTINGS = postings("products")
 
 DOC_STATS = f"""
 SELECT product_id, len(tokens)::INTEGER AS doc_length, len(list_distinct(tokens))::INTEGER AS num_unique_words
@@ -168,11 +181,16 @@ FROM ({query_weights}) q JOIN ({DOC_WEIGHTS}) w USING (term) GROUP BY q.query_id
 SCORES = _scores(QUERY_TERM_WEIGHTS)
 
 
+def ranked_scores(scores: str) -> str:
+    """Every scored product with its position (score rounded to 6 places desc, then id)."""
+    return f"""
+SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, product_id) AS pos FROM ({scores})
+"""
+
+
 def _top(scores: str) -> str:
     return f"""
-SELECT query_id, pos::INTEGER AS rank, product_id, score FROM (
-  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, product_id) AS pos FROM ({scores})
-) WHERE pos <= 10
+SELECT query_id, pos::INTEGER AS rank, product_id, score FROM ({ranked_scores(scores)}) WHERE pos <= 10
 """
 
 
