@@ -7,7 +7,7 @@ worker in the path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's default English stop-word list, as returned by
@@ -74,3 +74,19 @@ def title_case(text: Column) -> Column:
         ).otherwise(r),
     )
     return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(capped, ""))
+
+
+def explode_elements(frame: DataFrame, keys: list[str], array_col: str, alias: str,
+                     pos_alias: str | None = None) -> DataFrame:
+    """One row per element of a computed array of non-null strings (with its position if asked).
+
+    Equivalent to an inner ``explode``/``posexplode``, written as the outer form plus a null
+    filter: for the inner form the optimizer infers a ``size(array) > 0`` filter below the
+    projection, which evaluates the whole array expression (tokenizing, stemming) twice per row.
+    """
+    cols = [F.col(k) for k in keys]
+    if pos_alias is None:
+        exploded = frame.select(*cols, F.explode_outer(array_col).alias(alias))
+    else:
+        exploded = frame.select(*cols, F.posexplode_outer(array_col).alias(pos_alias, alias))
+    return exploded.where(F.col(alias).isNotNull())

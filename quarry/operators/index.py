@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.porter import stem_words
-from quarry.functions.text import drop_stop_words, tokenize
+from quarry.functions.text import drop_stop_words, explode_elements, tokenize
 
 ID = "product_id"
 
@@ -45,12 +45,12 @@ def stem_distinct(words: DataFrame) -> DataFrame:
 
 def stem_vocabulary(filtered: DataFrame) -> DataFrame:
     """``(word, stem)`` for every distinct token of a token-list table."""
-    return stem_distinct(filtered.select(F.explode("tokens").alias("word")).distinct())
+    return stem_distinct(explode_elements(filtered, [], "tokens", "word").distinct())
 
 
 def _stemmed_tokens(filtered: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """Exploded ``(product_id, pos, term)`` rows, the term being the stem of each token."""
-    exploded = filtered.select(ID, F.posexplode("tokens").alias("pos", "word"))
+    exploded = explode_elements(filtered, [ID], "tokens", "word", pos_alias="pos")
     vocab = vocabulary if vocabulary is not None else stem_vocabulary(filtered)
     return exploded.join(vocab, "word").select(ID, "pos", F.col("stem").alias("term"))
 
@@ -82,7 +82,7 @@ def term_frequencies_from_tokens(filtered: DataFrame, vocabulary: DataFrame | No
     counts are summed again per ``(term, product_id)``.
     """
     word_counts = (
-        filtered.select(ID, F.explode("tokens").alias("word"))
+        explode_elements(filtered, [ID], "tokens", "word")
         .groupBy("word", ID)
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -104,7 +104,7 @@ def term_frequencies_from_tokens(filtered: DataFrame, vocabulary: DataFrame | No
 def term_frequencies(analyzed: DataFrame) -> DataFrame:
     """``(term, product_id, tf)``: occurrences of each analyzed term in each product."""
     return (
-        analyzed.select(ID, F.explode("tokens").alias("term"))
+        explode_elements(analyzed, [ID], "tokens", "term")
         .groupBy("term", ID)
         .agg(F.count(F.lit(1)).alias("tf"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.porter import stem_each
 from quarry.functions.scoring import B, K1, bm25_weight, idf
-from quarry.functions.text import is_stop_word, split_query
+from quarry.functions.text import explode_elements, is_stop_word, split_query
 
 ID = "product_id"
 
@@ -44,7 +44,7 @@ def analyze_queries(queries: DataFrame, key: str = "query_id", drop_stopwords: b
 def query_terms(analyzed: DataFrame, key: str = "query_id") -> DataFrame:
     """Distinct terms per query with count, query length and first position in the query."""
     return (
-        analyzed.select(key, "query_length", F.posexplode("terms").alias("pos", "term"))
+        explode_elements(analyzed, [key, "query_length"], "terms", "term", pos_alias="pos")
         .groupBy(key, "term")
         .agg(
             F.count(F.lit(1)).alias("count"),

@@ -67,13 +67,23 @@ def _derived(postings: DataFrame, doc_stats: DataFrame, metadata: DataFrame,
     return LexicalIndex(postings, doc_stats, stats, dfs, metadata, weights)
 
 
+def _spread_for_tokenizing(products: DataFrame) -> DataFrame:
+    """Tokenizing is CPU-bound: when the input has fewer partitions than the cluster has
+    cores (one file of few row groups), spread its rows round-robin first.  Large inputs
+    already have many more scan partitions than cores and are left as they are."""
+    cores = products.sparkSession.sparkContext.defaultParallelism
+    if products.rdd.getNumPartitions() < cores:
+        return products.repartition(cores)
+    return products
+
+
 def build_index(products: DataFrame, id_col: str = "product_id", text_col: str = "name",
                 k: float = K1, b: float = B) -> LexicalIndex:
     """Lazy index over a product snapshot; every table is one plan over the same scan.
 
     Document lengths and distinct-term counts are aggregates of the postings.
     """
-    filtered = ix.remove_stopwords(ix.tokenize_names(products, id_col, text_col))
+    filtered = ix.remove_stopwords(ix.tokenize_names(_spread_for_tokenizing(products), id_col, text_col))
     postings = ix.term_frequencies_from_tokens(filtered)
     return _derived(postings, _doc_stats(products, id_col, postings), ix.product_metadata(products, id_col, text_col),
                     k, b)
@@ -101,7 +111,7 @@ def write_index(products: DataFrame, folder: str, id_col: str = "product_id", te
     whole lineage.
     """
     spark = products.sparkSession
-    filtered = ix.remove_stopwords(ix.tokenize_names(products, id_col, text_col))
+    filtered = ix.remove_stopwords(ix.tokenize_names(_spread_for_tokenizing(products), id_col, text_col))
     (
         ix.term_frequencies_from_tokens(filtered)
         .sortWithinPartitions("term", "product_id")
