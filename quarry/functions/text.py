@@ -76,17 +76,19 @@ def title_case(text: Column) -> Column:
     return F.when(text.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(capped, ""))
 
 
-def explode_elements(frame: DataFrame, keys: list[str], array_col: str, alias: str,
+def explode_elements(frame: DataFrame, keys: list, array_col, alias: str,
                      pos_alias: str | None = None) -> DataFrame:
-    """One row per element of a computed array of non-null strings (with its position if asked).
+    """One row per element of a computed array (with its position if asked).
 
     Equivalent to an inner ``explode``/``posexplode``, written as the outer form plus a null
     filter: for the inner form the optimizer infers a ``size(array) > 0`` filter below the
-    projection, which evaluates the whole array expression (tokenizing, stemming) twice per row.
+    projection, which evaluates the whole array expression (tokenizing, stemming, JSON
+    parsing) twice per row.  With positions the filter is on the position, so null elements
+    are kept exactly as ``posexplode`` keeps them; without, the array must hold no nulls.
     """
-    cols = [F.col(k) for k in keys]
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     if pos_alias is None:
         exploded = frame.select(*cols, F.explode_outer(array_col).alias(alias))
-    else:
-        exploded = frame.select(*cols, F.posexplode_outer(array_col).alias(pos_alias, alias))
-    return exploded.where(F.col(alias).isNotNull())
+        return exploded.where(F.col(alias).isNotNull())
+    exploded = frame.select(*cols, F.posexplode_outer(array_col).alias(pos_alias, alias))
+    return exploded.where(F.col(pos_alias).isNotNull())

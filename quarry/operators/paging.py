@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import explode_elements
+
 PAGE_SIZE = 48
 PAGE_KEY = ["run_id", "category_id", "page_no"]
 # A plain decimal number, optionally signed, with optional fraction, after trimming.
@@ -80,9 +82,9 @@ def kept_products(responses: DataFrame, accepted: DataFrame) -> DataFrame:
     kept = accepted.where("kept").select(*PAGE_KEY)
     pages = distinct_pages(responses).join(kept, PAGE_KEY, "left_semi")
     parsed = F.from_json("body", "categoryName string, products array<string>")
-    exploded = pages.select(
-        *PAGE_KEY, "fetched_at", parsed.getField("categoryName").alias("category_name"),
-        F.posexplode(parsed.getField("products")).alias("position", "element"),
+    exploded = explode_elements(
+        pages, [*PAGE_KEY, "fetched_at", parsed.getField("categoryName").alias("category_name")],
+        parsed.getField("products"), "element", pos_alias="position",
     )
     fields = F.from_json("element", PRODUCT_FIELDS)
     price_value = F.from_json(
