@@ -71,6 +71,8 @@ def _spread_for_tokenizing(products: DataFrame) -> DataFrame:
     """Tokenizing is CPU-bound: when the input has fewer partitions than the cluster has
     cores (one file of few row groups), spread its rows round-robin first.  Large inputs
     already have many more scan partitions than cores and are left as they are."""
+    if products.isStreaming:
+        return products
     cores = products.sparkSession.sparkContext.defaultParallelism
     if products.rdd.getNumPartitions() < cores:
         return products.repartition(cores)
