@@ -62,7 +62,12 @@ def accept_pages(responses: DataFrame) -> DataFrame:
     empty page in the same (run, category).
     """
     kind, n, _ = classify(F.col("body"))
-    pages = distinct_pages(responses).select(*PAGE_KEY, kind.alias("kind"), n.alias("n_products"))
+    # Copies are removed on a digest of the body instead of the body itself: the decision
+    # needs only the page's kind and product count, so no body crosses this shuffle.
+    others = [c for c in responses.columns if c != "body"]
+    pages = responses.select(
+        *others, F.sha2("body", 256).alias("body_digest"), kind.alias("kind"), n.alias("n_products")
+    ).distinct()
     order = Window.partitionBy("run_id", "category_id").orderBy("page_no")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     stops_before = F.coalesce(F.max((F.col("kind") != "full").cast("int")).over(before), F.lit(0))
