@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from quarry.llm.words import ascii_lower, split_words
 
+# Arrays are exploded in the outer form throughout: for the inner one the optimizer adds a filter on the
+# array's size below, which computes all nested array expressions again, once per element.
+
 SPAN = 13
 K = 6
 # Most fingerprints of items in one broadcast (each carries its item's word hashes).
@@ -28,43 +31,59 @@ BLOCK = 200_000
 
 
 def _gram(hashes: Column, start: Column, length: int) -> Column:
-    return F.xxhash64(*[F.get(hashes, start + F.lit(i)) for i in range(length)])
+    return F.xxhash64(F.lit(length), *[F.get(hashes, start + F.lit(i)) for i in range(length)])
+
+
+def _each(count: Column, value) -> Column:
+    """``value(i)`` for ``i`` from 0 up to ``count``; empty when the count is not positive."""
+    return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), value)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _window_minimum(hashes: Column, start: Column, span: int) -> Column:
-    """Least ``K``-gram hash of the window at ``start``; its lowest 4 bits hold the gram's offset."""
-    grams = [_gram(hashes, start + F.lit(i), K).bitwiseAND(F.lit(-16)) + F.lit(i) for i in range(span - K + 1)]
-    return F.least(*grams)
+def _winnowed(texts: DataFrame, span: int) -> DataFrame:
+    """Adds ``least``: for each window of ``span`` words its least ``K``-gram, with the gram's place modulo 16 in the low bits."""
+    grams = _each(F.col("n_words") - (K - 1),
+                  lambda i: _gram(F.col("words"), i, K).bitwiseAND(F.lit(-16)).bitwiseOR(i.bitwiseAND(F.lit(15))))
+    return texts.withColumn("grams", grams).withColumn("least", _each(
+        F.col("n_words") - (span - 1), lambda i: F.least(*[F.get("grams", i + F.lit(j)) for j in range(span - K + 1)])))
 
 
-def _fingerprints(hashed: DataFrame, keep: list[str], lengths: list[int], span: int, marker: bool) -> DataFrame:
-    """``keep`` columns with ``(key, at)`` per kept fingerprint of ``hashed(words, n_words)``.
+def _near(at: Column, before: int, length: int) -> Column:
+    """A struct of a place in ``words`` and the words from ``before`` words ahead of it to ``length`` words on."""
+    first = F.greatest(at - before, F.lit(0))
+    return F.struct(at.alias("at"), first.alias("first"), F.slice("words", first + 1, at - first + length).alias("near"))
 
-    ``lengths`` are the whole-item lengths to look for besides.  With ``marker``, each row
-    also yields one row without a key.
+
+def _text_fingerprints(texts: DataFrame, span: int) -> DataFrame:
+    """One row per kept gram of each text with the words around it, and one row without a key per text.
+
+    Any window that holds the gram lies within those words, so no row carries a whole text.
     """
-    first, last = (-1 if marker else 0), F.col("n_words") - (min(lengths) if lengths else span)
-    windows = hashed.select(*keep, "words", "n_words",
-                            F.explode(F.sequence(F.lit(first), F.greatest(last, F.lit(first)))).alias("start"))
-    start = F.col("start")
-    inside = (start >= 0) & (start <= F.col("n_words") - span)
-    least = windows.select(*keep, "words", "n_words", "start",
-                           F.when(inside, _window_minimum(F.col("words"), start, span)).alias("least"),
-                           F.when(inside, _gram(F.col("words"), start - 1, K).bitwiseAND(F.lit(-16))).alias("left"))
-    offset = F.col("least").bitwiseAND(F.lit(15))
-    gram = F.col("least").bitwiseAND(F.lit(-16))
-    # A window keeps a new gram if that one just entered, or if the gram that left was the least before.
-    new = (start == 0) | (offset == span - K) | (F.col("left") <= gram)
-    key, at = F.when(new, gram), start + offset.cast("int")
-    if lengths:
-        whole = [F.struct(F.when((start >= 0) & (start <= F.col("n_words") - n),
-                                 F.xxhash64(F.lit(n), *[F.get("words", start + F.lit(i)) for i in range(n)])
-                                 .bitwiseAND(F.lit(-16)) + F.lit(1)).alias("key"), start.alias("at")) for n in lengths]
-        least = least.select(*keep, "words", "n_words", "start", F.explode(F.array(
-            F.struct(key.alias("key"), at.alias("at")), *whole)).alias("f"))
-        key, at = F.col("f.key"), F.col("f.at")
-    found = least.select(*keep, "words", "n_words", key.alias("key"), at.alias("at"), (start < 0).alias("marker"))
-    return found.where(F.col("key").isNotNull() | F.col("marker"))
+    def pick(gram: Column, i: Column) -> Column:
+        place = (i + (gram - i).bitwiseAND(F.lit(15))).cast("int")
+        # Windows next to each other mostly keep the same gram; it is taken once.
+        return F.when((i == 0) | (gram != F.get("least", i - 1)),
+                      F.struct(gram.bitwiseAND(F.lit(-16)).alias("key"), place.alias("at")))
+
+    picked = _winnowed(texts, span).withColumn("picked", F.filter(F.transform("least", pick), lambda p: p.isNotNull()))
+    kept = F.transform("picked", lambda p: F.struct(p.key.alias("key"), _near(p.at, span - K, span).alias("place")))
+    rows = picked.select("id", "digest", "n_words", F.explode_outer(F.array_prepend(kept, F.lit(None))).alias("f"))
+    return rows.select("id", "digest", "n_words", "f.key", "f.place")
+
+
+def _item_fingerprints(items: DataFrame, span: int) -> DataFrame:
+    """``(key, at)`` per kept gram of each item; where grams tie for a window's minimum, all of them."""
+    windows = _winnowed(items, span).select("item", "words", "n_words", "grams", F.posexplode_outer("least").alias("start", "gram"))
+    tied = windows.select("item", "words", "n_words", "grams", F.col("gram").bitwiseAND(F.lit(-16)).alias("key"),
+                          F.explode_outer(F.sequence("start", F.col("start") + span - K)).alias("at"))
+    return tied.where(F.get("grams", F.col("at")).bitwiseAND(F.lit(-16)) == F.col("key")).select(
+        "item", "words", "n_words", "key", "at").distinct()
+
+
+def _whole_runs(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """One row for every run of as many words as a short item has."""
+    runs = [F.transform(_each(F.col("n_words") - (n - 1), lambda i, n=n: _gram(F.col("words"), i, n)),
+                        lambda key, at, n=n: F.struct(key.alias("key"), _near(at, 0, n).alias("place"))) for n in lengths]
+    return texts.select("id", "digest", "n_words", F.inline_outer(F.concat(*runs))).where(F.col("key").isNotNull())
 
 
 def _hashed(frame: DataFrame, text: str, *keep: Column) -> DataFrame:
@@ -74,15 +93,16 @@ def _hashed(frame: DataFrame, text: str, *keep: Column) -> DataFrame:
 
 
 def _shared_spans(span: int) -> Column:
-    """Starts, in the document, of all item windows that it repeats along one alignment."""
+    """Starts, in the document, of the item windows around a joined fingerprint that it repeats."""
     width = F.least(F.lit(span), F.col("item_n"))
-    shift = F.col("at") - F.col("item_at")
+    shift = F.col("place.at") - F.col("item_at")
 
     def same(at: Column) -> Column:
-        here = at + shift
-        return (here >= 0) & (F.slice("words", F.greatest(here, F.lit(0)) + 1, width) == F.slice("item_words", at + 1, width))
+        skip = at + shift - F.col("place.first")
+        return (skip >= 0) & (F.slice("place.near", F.greatest(skip, F.lit(0)) + 1, width) == F.slice("item_words", at + 1, width))
 
-    return F.transform(F.filter(F.sequence(F.lit(0), F.col("item_n") - width), same), lambda at: at + shift)
+    windows = F.sequence(F.greatest(F.lit(0), F.col("item_at") - (span - K)), F.least("item_at", F.col("item_n") - width))
+    return F.transform(F.filter(windows, same), lambda at: at + shift)
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -98,25 +118,25 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
         raise ValueError(f"span must be between {K} and {K + 15} words")
     tests = _hashed(items, item_text_col, F.col(item_col).alias("item")).where("n_words > 0").distinct()
     lengths = sorted(r[0] for r in tests.where(F.col("n_words") < span).select("n_words").distinct().collect())
-    long_tests = _fingerprints(tests.where(F.col("n_words") >= span), ["item"], [], span, marker=False)
-    parts = [long_tests] + [
-        tests.where(F.col("n_words") == n).select(
-            "item", "words", "n_words",
-            (F.xxhash64(F.lit(n), *[F.get("words", F.lit(i)) for i in range(n)]).bitwiseAND(F.lit(-16)) + 1).alias("key"),
-            F.lit(0).alias("at"), F.lit(False).alias("marker")) for n in lengths]
+    parts = [_item_fingerprints(tests.where(F.col("n_words") >= span), span)] + [
+        tests.where(F.col("n_words") == n).select("item", "words", "n_words", _gram(F.col("words"), F.lit(0), n).alias("key"),
+                                                  F.lit(0).alias("at")) for n in lengths]
     index = reduce(DataFrame.union, parts).select(
         "key", "item", F.col("words").alias("item_words"), F.col("n_words").alias("item_n"), F.col("at").alias("item_at"))
     blocks = max(1, math.ceil(index.count() / BLOCK))
     texts = _hashed(docs, text_col, F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+    prints = _text_fingerprints(texts, span)
+    if lengths:
+        prints = prints.union(_whole_runs(texts, lengths))
+    hit = F.when(F.col("item_n").isNotNull(), F.struct(
+        "item", F.least(F.lit(span), "item_n").alias("width"), _shared_spans(span).alias("starts")))
     found = []
     for block in range(blocks):
-        part = index.where(F.pmod(F.xxhash64("item_words", "item_at"), F.lit(blocks)) == block)
-        prints = _fingerprints(texts, ["id", "digest"], lengths, span, marker=block == 0)
-        hits = prints.join(F.broadcast(part), "key", "left" if block == 0 else "inner")
-        found.append(hits.where(F.col("marker") | F.col("item_n").isNotNull()).select(
-            "id", "digest", "n_words",
-            F.when(F.col("item_n").isNotNull(), F.struct(
-                "item", F.least(F.lit(span), "item_n").alias("width"), _shared_spans(span).alias("starts"))).alias("hit")))
+        part = F.broadcast(index.where(F.pmod(F.xxhash64("item_words", "item_at"), F.lit(blocks)) == block))
+        # The rows without a key keep documents that share nothing; the first block carries them.
+        hits = prints.join(part, "key", "left").where(
+            F.col("item_n").isNotNull() | (F.col("key").isNull() & F.lit(block == 0)))
+        found.append(hits.select("id", "digest", "n_words", hit.alias("hit")))
     per_doc = reduce(DataFrame.union, found).groupBy("id", "digest", "n_words").agg(
         F.collect_set(F.when(F.size("hit.starts") > 0, F.col("hit"))).alias("hits"))
     covered = F.flatten(F.transform("hits", lambda h: F.flatten(

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, simhash
+from quarry.llm import contamination, sharding, simhash
 from quarry.sources.tables import read_table
 
 
@@ -32,3 +32,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         contamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A place for every document in one of 40 shards of near equal bytes, equal texts together."""
+    placed = sharding.shard_documents(read_table(spark, folder, "documents"), shards=40)
+    return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"),
+                         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
