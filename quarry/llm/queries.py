@@ -5,13 +5,36 @@ All take ``(spark, folder)`` and read the Parquet tables below ``folder``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import contamination, sharding, simhash
+from quarry.llm import (
+    byte_bpe,
+    contamination,
+    language,
+    licenses,
+    personal_data,
+    sharding,
+    simhash,
+    token_counts,
+    token_files,
+    top_scores,
+)
+from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
 
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file from ``folder``, or from the folder that TOKENIZER_DIR names.
+
+    It is read here and sent with the job, so executors need no copy.
+    """
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the least document id of its near-duplicate class."""
     classes = simhash.near_duplicate_classes(read_table(spark, folder, "documents"))
@@ -39,3 +62,77 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_documents(read_table(spark, folder, "documents"), shards=40)
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"),
                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = licenses.license_notices(read_table(spark, folder, "documents"))
+    phrases = F.filter("places", lambda p: p.notice < len(licenses.PHRASES))
+    rows = found.select("id", "n_words", "places", phrases.alias("phrases"))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p.label))), ",")
+
+    starts = F.transform("phrases", lambda p: p.start.cast("long"))
+    return rows.select(
+        F.col("id").alias("doc_id"), "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels("phrases").alias("base_labels"), labels("places").alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p.share)), F.lit(0.0)).alias("score"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.personal_data(read_table(spark, folder, "documents"))
+    strict = F.filter("spans", lambda s: s.strict)
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s.strict & (s.kind == k))).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written(strict), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them, chosen by id, is held out from learning."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    profiles = language.language_profiles(docs.where(~held_out))
+    found = language.identify_language(docs, profiles).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth embedding with all others."""
+    rows = read_table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = rows.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("values"))
+    return top_scores.top_inner_products(whole, whole.where("vec_id % 50 = 0"), k=5)
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    docs = read_table(spark, folder, "documents")
+    counted = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          token_counts.token_counts(F.col("text"), vocabulary("piece_bpe_32k.model", tokenizers)).alias("n_tokens"))
+    return counted.select("*", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def document_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken", tokenizers)
+    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def stored_token_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as token packs, read them back and summarize each document's ids."""
+    path = work_dir(spark, "tokens")
+    definition = vocabulary("byte_bpe_50k.json", tokenizers).decode("utf-8")
+    token_files.write_token_packs(read_table(spark, folder, "documents"), path, definition)
+    return token_files.read_token_packs(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
