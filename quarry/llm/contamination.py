@@ -81,9 +81,12 @@ def _item_fingerprints(items: DataFrame, span: int) -> DataFrame:
 
 def _whole_runs(texts: DataFrame, lengths: list[int]) -> DataFrame:
     """One row for every run of as many words as a short item has."""
-    runs = [F.transform(_each(F.col("n_words") - (n - 1), lambda i, n=n: _gram(F.col("words"), i, n)),
-                        lambda key, at, n=n: F.struct(key.alias("key"), _near(at, 0, n).alias("place"))) for n in lengths]
-    return texts.select("id", "digest", "n_words", F.inline_outer(F.concat(*runs))).where(F.col("key").isNotNull())
+
+    def runs(n: int) -> Column:
+        keys = _each(F.col("n_words") - (n - 1), lambda i: _gram(F.col("words"), i, n))
+        return F.transform(keys, lambda key, at: F.struct(key.alias("key"), _near(at, 0, n).alias("place")))
+
+    return texts.select("id", "digest", "n_words", F.inline_outer(F.concat(*map(runs, lengths)))).where(F.col("key").isNotNull())
 
 
 def _hashed(frame: DataFrame, text: str, *keep: Column) -> DataFrame:

@@ -89,8 +89,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s.strict & (s.kind == k))).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+    kinds = F.transform(strict, lambda s: s.kind)
+    # Removing a kind's entries tells how many there were.
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(written(strict), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
 
