@@ -57,16 +57,19 @@ def piece_model(tokens: list[bytes]) -> bytes:
 class ByteEncoder:
     """Encodes whole texts; ``encode`` gives one int32 array per text."""
 
-    def __init__(self, tokens: list[bytes], model: bytes, pattern: str = PATTERN):
+    def __init__(self, tokens: list[bytes], model: bytes, own: dict[str, bytes] | None = None, pattern: str = PATTERN):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(pattern).findall
         self.unused = len(tokens)
-        # A pre-token that is a token itself gets its own id even where merges end elsewhere.
-        written = [_written(t) for t in tokens]
-        self.own = {t: np.array([rank], dtype="<i4").tobytes()
-                    for rank, (t, packed) in enumerate(zip(written, self.packed(written), strict=True)) if len(packed) != 4}
+        self.own = self.unmerged(tokens) if own is None else own
         self.known = Remembered(self.encode_new)
 
+    def unmerged(self, tokens: list[bytes]) -> dict[str, bytes]:
+        """Tokens whose bytes merge into something else: as a whole pre-token each still has its own id."""
+        written = [_written(t) for t in tokens]
+        ids = [np.array([rank], dtype="<i4").tobytes() for rank in range(len(tokens))]
+        return {t: own for t, own, packed in zip(written, ids, self.packed(written), strict=True) if own != packed}
+
     def packed(self, written: list[str]) -> list[bytes]:
         """The ids of each pre-token as packed int32.
 
@@ -87,8 +90,10 @@ class ByteEncoder:
         ids = {p: self.own.get(w, packed) for p, w, packed in zip(distinct, written, self.packed(written), strict=True)}
         return [b"".join([ids[p] for p in parts]) for parts in cut]
 
-    def encode(self, texts: pd.Series) -> list[np.ndarray]:
-        return [np.frombuffer(b"".join(parts), dtype="<i4") for run in slices(texts) for parts in self.known.of(run)]
+    def encode(self, texts: pd.Series) -> Iterator[list[np.ndarray]]:
+        """The texts' ids, a slice of them at a time."""
+        for run in slices(texts):
+            yield [np.frombuffer(b"".join(parts), dtype="<i4") for parts in self.known.of(run)]
 
 
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -99,11 +104,15 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
     """
     tokens = read_ranks(ranks)
     model = piece_model(tokens)
+    own = ByteEncoder(tokens, model).own
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = ByteEncoder(tokens, model)
+        encoder = ByteEncoder(tokens, model, own)
         for rows in batches:
-            yield pd.DataFrame({"id": rows["id"], "ids": encoder.encode(rows["text"])})
+            at = 0
+            for ids in encoder.encode(rows["text"]):
+                yield pd.DataFrame({"id": rows["id"].iloc[at: at + len(ids)].array, "ids": ids})
+                at += len(ids)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
