@@ -40,7 +40,9 @@ def distinct_pages(responses: DataFrame) -> DataFrame:
 def classify(body: Column):
     """``(kind, n_products, reason)`` columns of a page body."""
     keys = F.json_object_keys(body)
-    n = F.json_array_length(F.get_json_object(body, "$.products"))
+    # Counted on the array that is exploded later, so a string that looks like one is no array.
+    products = F.from_json(body, "products array<string>").getField("products")
+    n = F.when(products.isNotNull(), F.size(products))
     reason = (
         F.when(keys.isNull(), F.lit("not_json"))
         .when(n.isNull(), F.lit("no_products"))
@@ -92,16 +94,17 @@ def kept_products(responses: DataFrame, accepted: DataFrame) -> DataFrame:
         parsed.getField("products"), "element", pos_alias="position",
     )
     fields = F.from_json("element", PRODUCT_FIELDS)
-    price_value = F.from_json(
-        F.from_json(fields.getField("price"), "current string").getField("current"), "value string"
-    ).getField("value")
+    current = F.from_json(fields.getField("price"), "current string").getField("current")
+    # A JSON number is read as it is; its text may have an exponent, which quoted prices must not have.
+    number = F.from_json(current, "value double", {"allowNonNumericNumbers": "false"}).getField("value")
+    price = F.coalesce(number, parse_decimal(F.from_json(current, "value string").getField("value")))
     raw_id = fields.getField("id")
     return exploded.select(
         *PAGE_KEY,
         F.col("position").cast("int").alias("position"),
-        F.when(raw_id.rlike("^-?[0-9]+$"), raw_id.try_cast("bigint")).alias("id"),
+        F.when(raw_id.rlike(r"^-?[0-9]+\z"), raw_id.try_cast("bigint")).alias("id"),
         fields.getField("name").alias("name"),
-        parse_decimal(price_value).alias("price"),
+        price.alias("price"),
         "category_name",
         fields.getField("colour").alias("colour"),
         fields.getField("brandName").alias("brand_name"),

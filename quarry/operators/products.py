@@ -119,7 +119,8 @@ def landed_quality_by_day(landed: DataFrame) -> DataFrame:
     # Distinct whole rows via a 96-bit fingerprint of the row's JSON (nulls written out, so
     # they compare equal): the shuffle carries 16 bytes per row instead of the row itself.
     # A false match needs a 96-bit collision within one day.
-    text = F.to_json(F.struct(*[F.col(c) for c in landed.columns]), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*[F.col(c) for c in landed.columns]), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     whole_rows = (
         landed.select("run_date", F.xxhash64(text).alias("h1"), F.hash(text).alias("h2"))
         .distinct()

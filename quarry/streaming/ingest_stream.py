@@ -24,7 +24,7 @@ def landed_stream(spark: SparkSession, landed_root: str, max_files_per_trigger:
         spark.readStream.schema(f"run_date date, {LANDED_RECORD_SCHEMA}")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", "false")
         .json(landed_root)
         .select(*LANDED_COLUMNS)

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import paging as pg
-from quarry.operators.categories import CALLS
 from quarry.streaming.epochs import read_before, write_epoch
 
 PAGE_SCHEMA = (
@@ -35,8 +34,12 @@ KEY = ["run_id", "category_id"]
 PAGE_COLUMNS = [field.split()[0] for field in PAGE_SCHEMA.split(", ")]
 
 
-def decided_keys(pages: DataFrame, calls: int = CALLS) -> DataFrame:
-    """(run, category) keys whose pages ``1..k`` have all arrived and page ``k`` stops or fills the budget."""
+def decided_keys(pages: DataFrame, calls: int | None = None) -> DataFrame:
+    """(run, category) keys whose pages ``1..k`` have all arrived and page ``k`` stops.
+
+    With ``calls``, that many full pages also settle a key; without, it waits for more pages
+    or for the flush at the end.
+    """
     kind, _, _ = pg.classify(F.col("body"))
     order = Window.partitionBy(*KEY).orderBy("page_no")
     classified = pg.distinct_pages(pages).select(
@@ -48,7 +51,7 @@ def decided_keys(pages: DataFrame, calls: int = CALLS) -> DataFrame:
             F.bool_or(F.col("contiguous") & (F.col("kind") != "full")).alias("stopped"),
             F.count_if(F.col("contiguous") & (F.col("kind") == "full")).alias("full_prefix"),
         )
-        .where(F.col("stopped") | (F.col("full_prefix") >= calls))
+        .where(F.col("stopped") if calls is None else F.col("stopped") | (F.col("full_prefix") >= calls))
         .select(*KEY)
     )
 
@@ -58,7 +61,7 @@ def _settle(pages: DataFrame, keys: DataFrame) -> DataFrame:
     return pg.explode_products(scoped, pg.accept_pages(scoped))
 
 
-def page_batch(state_root: str, calls: int = CALLS):
+def page_batch(state_root: str, calls: int | None = None):
     """The ``foreachBatch`` function over page-response micro-batches."""
     pages_t, decided_t, out_t = (f"{state_root}/{name}" for name in ("pages", "decided", "products"))
 
@@ -89,13 +92,13 @@ def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1
     return (
         spark.readStream.schema(PAGE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "36500d")
         .parquet(source)
     )
 
 
 def stream_page_responses(spark: SparkSession, source: str, state_root: str, checkpoint: str,
-                          max_files_per_trigger: int = 1, available_now: bool = True, calls: int = CALLS):
+                          max_files_per_trigger: int = 1, available_now: bool = True, calls: int | None = None):
     """Start the page stream; returns the ``StreamingQuery``. Products land in ``state_root/products``."""
     writer = (
         page_stream(spark, source, max_files_per_trigger)

@@ -45,7 +45,7 @@ def stream_search_requests(spark: SparkSession, source: str, index: LexicalIndex
     stream = (
         spark.readStream.schema(REQUEST_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "36500d")
         .parquet(source)
     )
     writer = stream.writeStream.foreachBatch(

@@ -122,3 +122,34 @@ def test_plan_page_requests(spark):
     assert [r.offset for r in rows] == [0, 48, 96, 144, 192]
     assert rows[1].params == {"store": "US", "country": "US", "currency": "USD", "sizeSchema": "US",
                               "lang": "en-US", "limit": "48", "categoryId": "7", "offset": "48"}
+
+
+def test_page_body_edge_cases(spark):
+    """A string is no products array; numbers keep their value however they are written."""
+    import json
+
+    full = [{"id": 1, "price": {"current": {"value": 12500000.5}}}, {"id": 2, "price": {"current": {"value": "1e5"}}},
+            {"id": 3, "price": {"current": {"value": "12.5"}}}, {"id": 4, "price": {"current": {"value": "NaN"}}}]
+    bodies = [json.dumps({"categoryName": "c", "products": p}) for p in ("[1,2]", full)]
+    rows = spark.createDataFrame([(1, i, 1, 0, 200, b) for i, b in enumerate(bodies)],
+                                 "run_id long, category_id long, page_no int, request_offset long, status_code int, body string")
+    from pyspark.sql import functions as F
+
+    from quarry.operators import paging
+
+    pages = rows.withColumn("fetched_at", F.current_timestamp())
+    accepted = paging.accept_pages(pages)
+    assert {r.category_id: r.kind for r in accepted.collect()} == {0: "error", 1: "short"}
+    assert {r.id: r.price for r in paging.explode_products(pages, accepted).collect()} == {1: 12500000.5, 2: None, 3: 12.5, 4: None}
+
+
+def test_links_must_be_objects_and_ids_plain_digits(spark):
+    import json
+
+    from quarry.operators import categories
+
+    links = ['{"categoryId": 5}', {"categoryId": "7\n", "webUrl": "u"}, {"categoryId": 8, "webUrl": "u"}]
+    tree = {"brands": [{"children": [{"link": link} for link in links]}]}
+    flat = categories.flatten_categories(spark.createDataFrame([(1, json.dumps(tree))], "tree_id long, body string"))
+    assert sorted(r.child_pos for r in flat.collect()) == [1, 2]
+    assert [r.category_id for r in categories.dedupe_categories(flat).collect()] == [8]
