@@ -48,7 +48,8 @@ def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def doc_lengths(spark: SparkSession, folder: str) -> DataFrame:
-    return ib.build_index(Tables(spark, folder).products).lengths()
+    """Analyzed name lengths; stemming keeps the number of tokens, so it is left out."""
+    return ix.doc_lengths(remove_stopwords(spark, folder))
 
 
 def unique_word_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +57,7 @@ def unique_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return ib.build_index(Tables(spark, folder).products).corpus_stats
+    return ix.corpus_stats(doc_lengths(spark, folder))
 
 
 def document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,9 +92,10 @@ def build_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save a lazily built index, reload it with declared schemas, return the reloaded postings."""
-    index = ib.build_index(Tables(spark, folder).products)
-    return ib.save_index(index, work_dir(spark, "index")).postings
+    """Store the index, open its folder anew with declared schemas and return the postings."""
+    path = work_dir(spark, "index")
+    ib.write_index(Tables(spark, folder).products, path)
+    return ib.read_index(spark, path).postings
 
 
 # ---- lexical search -------------------------------------------------------------------
@@ -400,3 +402,38 @@ def price_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Stored products whose clean landed prices differ from the stored price."""
     t = Tables(spark, folder)
     return pr.price_drift(t.products, pr.clean_products(t.landed_products)[0])
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean landed version of each product with its dates."""
+    return pr.product_history(pr.clean_products(Tables(spark, folder).landed_products)[0])
+
+
+def query_reformulations(spark: SparkSession, folder: str) -> DataFrame:
+    """Working queries to suggest for those that find nothing."""
+    return rp.query_reformulations(stored_index(spark, folder), Tables(spark, folder).search_requests)
+
+
+def category_crawl_eta(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages and runs left per incomplete category."""
+    t = Tables(spark, folder)
+    responses = t.page_responses
+    return rp.category_crawl_eta(t.crawl_state, responses, pg.crawl_progress(responses, pg.accept_pages(responses)))
+
+
+def search_hybrid(spark: SparkSession, folder: str) -> DataFrame:
+    """Both rankers' answers to every logged query, fused into one ranking."""
+    t = Tables(spark, folder)
+    return sr.search_hybrid(stored_index(spark, folder), t.search_requests, t.query_vectors, t.product_vectors, t.products)
+
+
+def search_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """Facet counts over all lexical matches of every logged query."""
+    t = Tables(spark, folder)
+    return sr.search_facets(stored_index(spark, folder), t.search_requests, t.products)
+
+
+def bootstrap_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A new crawl state and product table from the category tree and all recorded runs."""
+    t = Tables(spark, folder)
+    return ingest.bootstrap_catalog(t.category_trees, t.page_responses, work_dir(spark, "bootstrap"))

@@ -7,7 +7,7 @@ text logged many times is scored once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.porter import stem_each
@@ -139,19 +139,19 @@ def bm25_scores(term_weights: DataFrame, doc_weights: DataFrame, key: str = "que
     )
 
 
-def top_n(scored: DataFrame, n: int = 10, key: str = "query_id", skip: int = 0) -> DataFrame:
+def top_n(scored: DataFrame, n: int | None = 10, key: str = "query_id", skip: int = 0,
+          by: Column | None = None) -> DataFrame:
     """Positions ``skip+1 .. skip+n`` per key by score rounded to 6 places desc, then id asc.
 
     ``row_number`` with a limit lets Spark cut each partition to its local best rows before
     the shuffle (a window group limit), so a query matching millions of products moves only
-    its leaders.
+    its leaders.  ``n=None`` ranks everything after ``skip``; ``by`` replaces the rounded score.
     """
-    order = Window.partitionBy(key).orderBy(F.round("score", 6).desc(), F.col(ID).asc())
-    return (
-        scored.withColumn("position", F.row_number().over(order))
-        .where((F.col("position") > skip) & (F.col("position") <= skip + n))
-        .select(key, (F.col("position") - skip).cast("int").alias("rank"), ID, "score")
-    )
+    order = Window.partitionBy(key).orderBy((F.round("score", 6) if by is None else by).desc(), F.col(ID).asc())
+    ranked = scored.withColumn("position", F.row_number().over(order)).where(F.col("position") > skip)
+    if n is not None:
+        ranked = ranked.where(F.col("position") <= skip + n)
+    return ranked.select(key, (F.col("position") - skip).cast("int").alias("rank"), ID, "score")
 
 
 def bm25_top_n(scores: DataFrame, n: int = 10, key: str = "query_id") -> DataFrame:

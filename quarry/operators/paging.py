@@ -31,6 +31,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
+def product_id(text: Column) -> Column:
+    """A product's id from its JSON text, quoted or not: a whole number, else null."""
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
+
+
 def distinct_pages(responses: DataFrame) -> DataFrame:
     """One row per (run, category, page): stored copies of a page are identical rows, so a hash
     ``distinct`` (combined map-side) replaces a keyed de-duplication that would sort the bodies."""
@@ -98,11 +103,10 @@ def kept_products(responses: DataFrame, accepted: DataFrame) -> DataFrame:
     # A JSON number is read as it is; its text may have an exponent, which quoted prices must not have.
     number = F.from_json(current, "value double", {"allowNonNumericNumbers": "false"}).getField("value")
     price = F.coalesce(number, parse_decimal(F.from_json(current, "value string").getField("value")))
-    raw_id = fields.getField("id")
     return exploded.select(
         *PAGE_KEY,
         F.col("position").cast("int").alias("position"),
-        F.when(raw_id.rlike(r"^-?[0-9]+\z"), raw_id.try_cast("bigint")).alias("id"),
+        product_id(fields.getField("id")).alias("id"),
         fields.getField("name").alias("name"),
         price.alias("price"),
         "category_name",
@@ -125,7 +129,8 @@ def explode_products(responses: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def crawl_progress(responses: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per (run, category): rows accepted, full pages kept, whether it ended, and the next cursor."""
-    starts = distinct_pages(responses).groupBy("run_id", "category_id").agg(
+    # Copies of a page change neither its first number nor its offset, so bodies stay out of the shuffle.
+    starts = responses.groupBy("run_id", "category_id").agg(
         F.min_by("request_offset", "page_no").alias("first_offset"),
         F.min("page_no").alias("first_page"),
     )

@@ -9,7 +9,7 @@ of a window that would sort every copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.paging import parse_decimal, utc_date
@@ -158,6 +158,30 @@ def category_coverage(state: DataFrame, responses: DataFrame, landed: DataFrame,
     )
 
 
+VERSION_COLUMNS = ["name", "price", "colour", "brand_name", "is_selling_fast"]
+
+
+def product_history(clean: DataFrame) -> DataFrame:
+    """Each product's successive landed versions, with the day each began and the day the next did.
+
+    A day counts once, by its latest clean row (ties: greatest values, null lowest).  Days
+    without the product don't end a version; one that returns after another is a new version.
+    """
+    latest = F.max(F.struct("landed_at", "price", "name", "colour", "brand_name", "is_selling_fast"))
+    days = clean.groupBy("product_id", "run_date").agg(latest.alias("row")).select(
+        "product_id", "run_date", F.struct(*[F.col(f"row.{c}").alias(c) for c in VERSION_COLUMNS]).alias("value"))
+    by_day = Window.partitionBy("product_id").orderBy("run_date")
+    # Before a product's first day there is no struct at all, which equals no version.
+    changed = ~F.lag("value").over(by_day).eqNullSafe(F.col("value"))
+    series = days.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(by_day).cast("int"))
+    versions = series.groupBy("product_id", "version").agg(
+        F.min("run_date").alias("valid_from"), F.count(F.lit(1)).alias("days"), F.first("value").alias("value"))
+    following = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("version"))
+    return versions.select(
+        "product_id", "version", "valid_from", following.alias("valid_to"), "days",
+        *[F.col(f"value.{c}").alias(c) for c in VERSION_COLUMNS])
+
+
 def price_drift(products: DataFrame, clean: DataFrame) -> DataFrame:
     """Stored products whose landed prices differ from the stored price.
 

@@ -2,8 +2,7 @@
 
 The index is six tables:
 
-* ``postings``: ``(term, product_id, tf)``, sorted by term within each file so that a
-  search for a few terms reads only the row groups holding them (files keep the
+* ``postings``: ``(term, product_id, tf)``, sorted by term within each file (files keep the
   aggregate's (term, product) hash layout, so a very common term is spread over many
   files, and no sampling pass re-runs the token pipeline as a range partitioning would);
 * ``doc_stats``: ``(product_id, doc_length, num_unique_words)``;
@@ -67,25 +66,19 @@ def _derived(postings: DataFrame, doc_stats: DataFrame, metadata: DataFrame,
     return LexicalIndex(postings, doc_stats, stats, dfs, metadata, weights)
 
 
-def _spread_for_tokenizing(products: DataFrame) -> DataFrame:
-    """Tokenizing is CPU-bound: when the input has fewer partitions than the cluster has
-    cores (one file of few row groups), spread its rows round-robin first.  Large inputs
-    already have many more scan partitions than cores and are left as they are."""
-    if products.isStreaming:
-        return products
-    cores = products.sparkSession.sparkContext.defaultParallelism
-    if products.rdd.getNumPartitions() < cores:
-        return products.repartition(cores)
-    return products
+def _filtered_tokens(products: DataFrame, id_col: str, text_col: str, partitions: int | None) -> DataFrame:
+    spread = products if partitions is None else products.repartition(partitions)
+    return ix.remove_stopwords(ix.tokenize_names(spread, id_col, text_col))
 
 
 def build_index(products: DataFrame, id_col: str = "product_id", text_col: str = "name",
-                k: float = K1, b: float = B) -> LexicalIndex:
+                k: float = K1, b: float = B, partitions: int | None = None) -> LexicalIndex:
     """Lazy index over a product snapshot; every table is one plan over the same scan.
 
-    Document lengths and distinct-term counts are aggregates of the postings.
+    Document lengths and distinct-term counts are aggregates of the postings.  ``partitions``
+    spreads the rows before tokenizing, for an input of few and large files.
     """
-    filtered = ix.remove_stopwords(ix.tokenize_names(_spread_for_tokenizing(products), id_col, text_col))
+    filtered = _filtered_tokens(products, id_col, text_col, partitions)
     postings = ix.term_frequencies_from_tokens(filtered)
     return _derived(postings, _doc_stats(products, id_col, postings), ix.product_metadata(products, id_col, text_col),
                     k, b)
@@ -105,15 +98,15 @@ def _doc_stats(products: DataFrame, id_col: str, postings: DataFrame) -> DataFra
 
 
 def write_index(products: DataFrame, folder: str, id_col: str = "product_id", text_col: str = "name",
-                k: float = K1, b: float = B) -> LexicalIndex:
+                k: float = K1, b: float = B, partitions: int | None = None) -> LexicalIndex:
     """Build the index and write its tables under ``folder``; returns the index read back.
 
     Postings are written first and every later table is derived from the written copy, so
     the token pipeline runs once and a lost executor recomputes from files, not from the
-    whole lineage.
+    whole lineage.  ``partitions`` is that of ``build_index``.
     """
     spark = products.sparkSession
-    filtered = ix.remove_stopwords(ix.tokenize_names(_spread_for_tokenizing(products), id_col, text_col))
+    filtered = _filtered_tokens(products, id_col, text_col, partitions)
     (
         ix.term_frequencies_from_tokens(filtered)
         .sortWithinPartitions("term", "product_id")
@@ -133,13 +126,6 @@ def write_index(products: DataFrame, folder: str, id_col: str = "product_id", te
     return read_index(spark, folder)
 
 
-def save_index(index: LexicalIndex, folder: str) -> LexicalIndex:
-    """Write an already built index's tables under ``folder`` and read them back."""
-    for name, frame in index.tables().items():
-        frame.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return read_index(index.postings.sparkSession, folder)
-
-
 def read_index(spark: SparkSession, folder: str, with_weights: bool = True) -> LexicalIndex:
     """Load an index folder with declared schemas (ids stay integers)."""
     frames = {

@@ -8,9 +8,10 @@ hot text's requests across tasks at that join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import explode_elements
 from quarry.operators import dense as dn
 from quarry.operators import embeddings as emb
 from quarry.operators import lexical as lx
@@ -20,34 +21,35 @@ ID = "product_id"
 TEXT_KEY = "query_text"
 
 
-def _text_keyed(queries: DataFrame) -> DataFrame:
-    return queries.select(F.col("query").alias(TEXT_KEY), "query").distinct()
-
-
-def lexical_ranking(index: LexicalIndex, queries: DataFrame, n: int = 10, drop_stopwords: bool = False) -> DataFrame:
-    """``(query_text, rank, product_id, score)`` for distinct query texts."""
-    texts = _text_keyed(queries)
-    analyzed = lx.analyze_queries(texts, TEXT_KEY, drop_stopwords)
+def lexical_scores(index: LexicalIndex, texts: DataFrame, drop_stopwords: bool = False) -> DataFrame:
+    """``(query_text, product_id, score)`` of every match of distinct ``query_text`` rows."""
+    analyzed = lx.analyze_queries(texts.select(TEXT_KEY, F.col(TEXT_KEY).alias("query")), TEXT_KEY, drop_stopwords)
     counts = lx.query_terms(analyzed, TEXT_KEY)
     q_weights = lx.query_term_weights(counts, index.document_frequencies, index.corpus_stats, TEXT_KEY)
-    scores = lx.bm25_scores(q_weights, index.term_weights, TEXT_KEY)
-    return lx.top_n(scores, n, TEXT_KEY)
+    return lx.bm25_scores(q_weights, index.term_weights, TEXT_KEY)
 
 
-def search_bm25(index: LexicalIndex, requests: DataFrame, n: int = 10, drop_stopwords: bool = False) -> DataFrame:
-    """Top ``n`` products with names for every distinct query id with a non-null query."""
-    queries = lx.distinct_queries(requests)
-    ranked = lexical_ranking(index, queries, n, drop_stopwords)
-    return (
-        queries.select("query_id", F.col("query").alias(TEXT_KEY))
-        .join(ranked, TEXT_KEY)
-        .join(index.metadata, ID, "left")
-        .select("query_id", "rank", ID, "name", "score")
-    )
+def search_bm25(index: LexicalIndex, requests: DataFrame, n: int | str = 10, drop_stopwords: bool = False) -> DataFrame:
+    """Top ``n`` products with names for every distinct query id with a non-null query.
+
+    ``n`` is a number, or the name of a column of ``requests`` with each request's own.  A text is
+    ranked as far as its most demanding request asks, and names join the ranking of a text
+    before it is copied to the requests that carry it.
+    """
+    own = F.lit(n) if isinstance(n, int) else F.col(n)
+    queries = requests.where(F.col("query").isNotNull()).select("query_id", F.col("query").alias(TEXT_KEY), own.alias("n")).distinct()
+    texts = queries.groupBy(TEXT_KEY).agg(F.max("n").alias("most"))
+    scores = lexical_scores(index, texts, drop_stopwords)
+    if isinstance(n, int):
+        ranked = lx.top_n(scores, n, TEXT_KEY)
+    else:
+        ranked = lx.top_n(scores, None, TEXT_KEY).join(texts, TEXT_KEY).where(F.col("rank") <= F.col("most"))
+    named = ranked.join(index.metadata, ID, "left").select(TEXT_KEY, "rank", ID, "name", "score")
+    return queries.join(named, TEXT_KEY).where(F.col("rank") <= F.col("n")).select("query_id", "rank", ID, "name", "score")
 
 
 def search_dense(query_vectors: DataFrame, product_vectors: DataFrame, products: DataFrame,
-                 n: int = 10, skip: int = 1) -> DataFrame:
+                 n: int | str = 10, skip: int = 1) -> DataFrame:
     """Positions ``skip+1 .. skip+n`` by cosine per query vector, with product names."""
     candidates = dn.dense_candidates(product_vectors, products)
     ranked = dn.dense_top_n(query_vectors, candidates, n=n, skip=skip)
@@ -76,33 +78,65 @@ def serve_search_requests(index: LexicalIndex, requests: DataFrame, query_vector
                           product_vectors: DataFrame, products: DataFrame) -> DataFrame:
     """Answer every request with the ranker and result count it asked for.
 
-    Each ranker runs once for the largest count any of its requests asks for; every
-    request then keeps its own first ``top_n`` ranks (10 when null, none when not positive).
+    A request gets its first ``top_n`` ranks (10 when null, none when not positive); one that
+    asks for very many does not raise what others cost.
     """
-    reqs = distinct_requests(requests).select(
+    asked = distinct_requests(requests).select(
         "query_id", "query", "model_type", F.coalesce("top_n", F.lit(DEFAULT_N)).alias("n")
-    ).where(F.col("model_type").isin(*MODEL_TYPES) & (F.col("n") > 0) & F.col("query").isNotNull())
-    limits = reqs.groupBy("model_type").agg(F.max("n").alias("n"))
-    max_n = {row["model_type"]: row["n"] for row in limits.collect()}
-    parts = []
-    if LEXICAL in max_n:
-        lexical = reqs.where(F.col("model_type") == LEXICAL)
-        parts.append(search_bm25(index, lexical, n=max_n[LEXICAL]).withColumn("model_type", F.lit(LEXICAL)))
-    if DENSE in max_n:
-        dense_ids = reqs.where(F.col("model_type") == DENSE).select("query_id")
-        vectors = query_vectors.join(dense_ids, "query_id", "left_semi")
-        parts.append(search_dense(vectors, product_vectors, products, n=max_n[DENSE], skip=1)
-                     .withColumn("model_type", F.lit(DENSE)))
-    spark = requests.sparkSession
-    schema = "query_id bigint, model_type string, rank int, product_id bigint, name string, score double"
-    if not parts:
-        return spark.createDataFrame([], schema)
-    ranked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return ranked.join(reqs.select("query_id", "n"), "query_id").where(F.col("rank") <= F.col("n")).select(
+    ).where((F.col("n") > 0) & F.col("query").isNotNull())
+    lexical = search_bm25(index, asked.where(F.col("model_type") == LEXICAL), n="n")
+    by_vector = asked.where(F.col("model_type") == DENSE).select("query_id", "n").distinct()
+    dense = search_dense(query_vectors.join(by_vector, "query_id"), product_vectors, products, n="n", skip=1)
+    return lexical.withColumn("model_type", F.lit(LEXICAL)).unionByName(dense.withColumn("model_type", F.lit(DENSE))).select(
         "query_id", "model_type", "rank", ID, "name", "score"
     )
 
 
+FUSED_DEPTH, FUSION_OFFSET = 100, 60
+
+
+def search_hybrid(index: LexicalIndex, requests: DataFrame, query_vectors: DataFrame, product_vectors: DataFrame,
+                  products: DataFrame, n: int = 10) -> DataFrame:
+    """One ranking per query from both rankers by reciprocal rank fusion.
+
+    A product scores ``1 / (60 + rank)`` in each ranker's first hundred that hold it; ties at 12
+    decimals go to the smaller id.  A query that one ranker can't answer keeps the other's order.
+    """
+    asked = lx.distinct_queries(requests)
+    vectors = query_vectors.join(asked.select("query_id"), "query_id", "left_semi")
+    lexical = search_bm25(index, asked, n=FUSED_DEPTH).select("query_id", ID, F.col("rank").alias("bm25_rank"))
+    dense = dn.dense_top_n(vectors, dn.dense_candidates(product_vectors, products), n=FUSED_DEPTH, skip=1).select(
+        "query_id", ID, F.col("rank").alias("dense_rank"))
+    share = [F.coalesce(1.0 / (F.col(c) + FUSION_OFFSET), F.lit(0.0)) for c in ("bm25_rank", "dense_rank")]
+    fused = lexical.join(dense, ["query_id", ID], "full_outer").withColumn("score", share[0] + share[1])
+    order = Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), F.col(ID))
+    best = fused.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return best.join(products.select(ID, "name"), ID, "left").select(
+        "query_id", "rank", ID, "name", "score", "bm25_rank", "dense_rank")
+
+
+def search_facets(index: LexicalIndex, requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Per query, facet type and value: how many of all its lexical matches have that facet entry.
+
+    Queries with the same set of terms have the same matches and are counted once.  Entries
+    without a type or value are skipped, and one that a product lists twice counts once.
+    """
+    asked = lx.distinct_queries(requests)
+    texts = lx.analyze_queries(asked.select(F.col("query").alias(TEXT_KEY), "query").distinct(), TEXT_KEY).select(
+        TEXT_KEY, F.array_sort(F.array_distinct("terms")).alias("terms"))
+    matches = (
+        explode_elements(texts.select("terms").distinct(), ["terms"], "terms", "term")
+        .join(index.postings.select("term", ID), "term").select("terms", ID).distinct()
+    )
+    entries = F.array_distinct(F.filter("facet_groups", lambda e: e["type"].isNotNull() & e["value"].isNotNull()))
+    facets = explode_elements(products.select(ID, entries.alias("entries")), [ID], "entries", "entry")
+    counted = matches.join(facets, ID).groupBy(
+        "terms", F.col("entry.type").alias("facet_type"), F.col("entry.value").alias("facet_value")
+    ).agg(F.count(F.lit(1)).alias("products"))
+    return asked.withColumnRenamed("query", TEXT_KEY).join(texts, TEXT_KEY).join(counted, "terms").select(
+        "query_id", "facet_type", "facet_value", "products")
+
+
 def search_dense_text(products: DataFrame, requests: DataFrame, n: int = 10, skip: int = 1,
                       encoder_factory=None) -> DataFrame:
     """Dense search from raw text: encode names and query texts, rank by cosine, skip the best hit.

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Declared schema of a landed product record; prices stay text so quoted numbers survive.
+from quarry.operators.paging import product_id
+
+# Declared schema of a landed product record; ids and prices are read as text so quoted numbers survive.
 LANDED_RECORD_SCHEMA = (
-    "landed_at timestamp, batch_file string, id bigint, name string, "
+    "landed_at timestamp, batch_file string, id string, name string, "
     "price struct<current:struct<value:string,text:string>,previous:struct<value:string,text:string>,currency:string>, "
     "colour string, brandName string, isSellingFast boolean, "
     "facetGroupings array<struct<type:string,value:string>>, categoryId bigint, categoryName string"
@@ -30,8 +32,27 @@ def date_folder(root: str, run_date: str) -> str:
     return f"{root.rstrip('/')}/run_date={run_date}"
 
 
+def archive_landed(spark: SparkSession, root: str, archive: str) -> DataFrame:
+    """Gather every day's JSON array files below ``root`` into one typed table, partitioned by day.
+
+    Records that are equal in all columns become one row with their number in ``copies``.
+    Nothing is cleaned, and archiving again gives the same table.
+    """
+    schema = f"run_date date, {LANDED_RECORD_SCHEMA}"
+    files = spark.read.schema(schema).option("multiLine", "true").json(root)
+    records = files.withColumn("id", product_id(F.col("id"))).select(*LANDED_COLUMNS)
+    table = records.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    table.write.mode("overwrite").partitionBy("run_date").parquet(archive)
+    return spark.read.schema(table.schema).parquet(archive).select(*table.columns)
+
+
+def _typed(records: DataFrame, run_date: str | None) -> DataFrame:
+    day = F.to_date(F.lit(run_date)).alias("run_date")
+    return records.withColumn("id", product_id(F.col("id"))).select(day, *LANDED_COLUMNS[1:])
+
+
 def _empty(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], f"run_date date, {LANDED_RECORD_SCHEMA}").select(*LANDED_COLUMNS)
+    return _typed(spark.createDataFrame([], LANDED_RECORD_SCHEMA), None)
 
 
 def scan_landed_json(spark: SparkSession, root: str, run_date: str, multi_line: bool = False) -> DataFrame:
@@ -52,22 +73,33 @@ def scan_landed_json(spark: SparkSession, root: str, run_date: str, multi_line:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return _empty(spark)
         raise
-    return records.select(F.to_date(F.lit(run_date)).alias("run_date"), *LANDED_COLUMNS[1:])
+    return _typed(records, run_date)
 
 
 def stamped_element(element: Column, category_id: Column, category_name: Column) -> Column:
-    """The raw product JSON with ``categoryId`` and ``categoryName`` set to the request's values.
+    """The product JSON with ``categoryId`` and ``categoryName`` set to the request's values.
 
-    The stamped keys are appended after the element's own keys; JSON readers that keep the
-    last value of a repeated key (Spark's does) read the stamped values.
+    Keys of these names that the element brings are replaced.  An element that is no object
+    (a JSON null, say) has no fields to keep; it becomes an object with the two keys alone, so
+    every element stays one record.
     """
+    fields = F.try_variant_get(F.try_parse_json(element), "$", "map<string,variant>")
+    own = F.map_filter(fields, lambda key, _: ~key.isin("categoryId", "categoryName"))
     stamp = F.to_json(
         F.struct(category_id.alias("categoryId"), category_name.alias("categoryName")),
         {"ignoreNullFields": "false"},
     )
-    body = F.regexp_replace(element, r"\}\s*$", "")
-    empty = element.rlike(r"^\s*\{\s*\}\s*$")
-    return F.when(empty, stamp).otherwise(F.concat(body, F.lit(","), F.substring(stamp, 2, 1 << 30)))
+    kept = F.to_json(own, {"ignoreNullFields": "false"})
+    return F.when(F.size(own) > 0, F.concat(kept.substr(F.lit(1), F.length(kept) - 1), F.lit(","), stamp.substr(2, 1 << 30))).otherwise(stamp)
+
+
+def land_runs(batches: DataFrame, root: str) -> None:
+    """Write the product elements of many runs, each into its own folder as ``land_batch`` has it.
+
+    ``batches`` holds ``run_date`` and ``run_id`` besides the columns of a single batch.
+    """
+    line = stamped_element(F.col("element"), F.col("category_id"), F.col("category_name"))
+    batches.select("run_date", "run_id", line.alias("value")).write.mode("overwrite").partitionBy("run_date", "run_id").text(root)
 
 
 def land_batch(batch: DataFrame, root: str, run_date: str, run_id: int) -> DataFrame:
@@ -81,7 +113,8 @@ def land_batch(batch: DataFrame, root: str, run_date: str, run_id: int) -> DataF
     folder = f"{date_folder(root, run_date)}/run_id={run_id}"
     batch.select(line.alias("value")).write.mode("overwrite").text(folder)
     return (
-        batch.sparkSession.read.schema("id bigint, name string, categoryId bigint, categoryName string")
+        batch.sparkSession.read.schema("id string, name string, categoryId bigint, categoryName string")
         .json(folder)
-        .select(F.to_date(F.lit(run_date)).alias("run_date"), "id", "name", "categoryId", "categoryName")
+        .select(F.to_date(F.lit(run_date)).alias("run_date"), product_id(F.col("id")).alias("id"), "name",
+                "categoryId", "categoryName")
     )

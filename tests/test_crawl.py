@@ -31,7 +31,7 @@ def _responses(spark, cases):
 
 def test_paging_golden_cases(spark):
     cases = {
-        1: (0, [_page(48)] * 5),
+        1: (0, [_page(48)] * 6),
         2: (0, [_page(48), _page(20), _page(48)]),
         3: (0, [_page(48), _page(48), _page(0)]),
         4: (0, [_page(0)]),
@@ -43,7 +43,7 @@ def test_paging_golden_cases(spark):
     responses = _responses(spark, cases)
     progress = {r.category_id: (r.rows_accepted, r.new_offset, r.total_pages, r.complete)
                 for r in pg.crawl_progress(responses, pg.accept_pages(responses)).collect()}
-    assert progress[1] == (240, 240, 5, False)
+    assert progress[1] == (288, 288, 6, False)
     assert progress[2] == (68, 68, 1, True)
     assert progress[3] == (96, 96, 2, True)
     assert progress[4] == (0, 0, 0, True)
@@ -52,7 +52,7 @@ def test_paging_golden_cases(spark):
     assert progress[7] == (10, 250, 0, True)
     assert progress[8] == (0, 0, 0, False)
     exploded = pg.explode_products(responses, pg.accept_pages(responses))
-    assert exploded.count() == 240 + 68 + 96 + 48 + 10
+    assert exploded.count() == 288 + 68 + 96 + 48 + 10
 
 
 def test_gap_counts_as_error(spark):
@@ -153,3 +153,68 @@ def test_links_must_be_objects_and_ids_plain_digits(spark):
     flat = categories.flatten_categories(spark.createDataFrame([(1, json.dumps(tree))], "tree_id long, body string"))
     assert sorted(r.child_pos for r in flat.collect()) == [1, 2]
     assert [r.category_id for r in categories.dedupe_categories(flat).collect()] == [8]
+
+
+def _at(day, hour=0):
+    import datetime as dt
+
+    return dt.datetime(2026, 1, day, hour)
+
+
+def test_landing_keeps_every_element(spark, scratch):
+    """Odd elements made up for the test: none is lost, ids may be quoted, stale keys are replaced."""
+    from quarry.sources.landed import land_batch
+
+    elements = ['{"id": "12", "name": "a", "price": {"current": {"value": 12500000.5}}}', None, "null", "{}",
+                '{"id": 3, "categoryId": 99, "name": "x\\ny", "categoryName": "stale"}']
+    batch = spark.createDataFrame([(e, 7, "Seven") for e in elements], "element string, category_id long, category_name string")
+    landed = land_batch(batch, scratch, "2026-01-02", 5).collect()
+    assert sorted((r.id or 0, r.name or "") for r in landed) == [(0, ""), (0, ""), (0, ""), (3, "x\ny"), (12, "a")]
+    assert {(r.categoryId, r.categoryName, str(r.run_date)) for r in landed} == {(7, "Seven", "2026-01-02")}
+    lines = [r.value for r in spark.read.text(f"{scratch}/run_date=2026-01-02/run_id=5").collect()]
+    assert not any("stale" in line for line in lines) and any("12500000.5" in line for line in lines)
+
+
+def test_progress_shuffles_no_bodies(spark):
+    responses = _responses(spark, {1: (0, [_page(48), _page(3)])})
+    plan = pg.crawl_progress(responses, pg.accept_pages(responses))._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Aggregate" in line and " body#" in line for line in plan.splitlines())
+
+
+def test_crawl_estimate(spark):
+    from quarry.plans.reports import category_crawl_eta
+
+    page = json.dumps({"categoryName": "c", "itemCount": 200, "products": [{"id": i} for i in range(48)]})
+    quoted = json.dumps({"categoryName": "c", "itemCount": "900", "products": []})
+    rows = [(1, 7, 1, 0, _at(1), None, 200, page), (2, 7, 1, 48, _at(2), None, 500, ERROR), (3, 8, 1, 0, _at(1), None, 200, quoted)]
+    responses = spark.createDataFrame(rows, PAGE_SCHEMA)
+    state = spark.createDataFrame([(7, "u", "n", False, 48), (8, "u", "n", False, None), (9, "u", "n", True, 5)], STATE)
+    got = category_crawl_eta(state, responses, pg.crawl_progress(responses, pg.accept_pages(responses)))
+    # 152 rows are left at 48 rows in two runs: 6.33 runs.
+    assert sorted(tuple(r) for r in got.collect()) == [(7, 48, 200, 152, 4, 2, 48, 7), (8, 0, None, None, None, 1, 0, None)]
+
+
+def _catalog(spark):
+    link = {"link": {"categoryId": 7, "webUrl": "https://shop.example/us/new-look/cat/"}}
+    trees = spark.createDataFrame([(1, _at(1), _tree([link]))], "tree_id bigint, fetched_at timestamp, body string")
+    rows = [(run, cat, 1, 0, _at(day), None, 200, _page(n)) for run, cat, day, n in ((2, 7, 1, 2), (1, 7, 2, 4), (2, 8, 1, 3))]
+    return trees, spark.createDataFrame(rows, PAGE_SCHEMA)
+
+
+def test_new_installation(spark, scratch):
+    from quarry.plans.ingest import bootstrap_catalog
+
+    state = bootstrap_catalog(*_catalog(spark), scratch).collect()
+    # Run 2 came first: products 0 and 1 are of category 7, 2 of category 8, and 3 came with run 1.
+    assert [(r.category_id, r.complete, r.offset, r.products) for r in state] == [(7, True, 4, 3)]
+    assert spark.read.text(f"{scratch}/landed").count() == 9
+
+
+def test_daily_run_without_a_crawl_state(spark, scratch):
+    from quarry.operators.products import PRODUCT_SCHEMA
+    from quarry.plans.ingest import daily_ingest
+
+    trees, responses = _catalog(spark)
+    day = daily_ingest(trees, None, responses, spark.createDataFrame([], PRODUCT_SCHEMA), 1, scratch)
+    assert sorted(r.product_id for r in day.products.collect()) == [0, 1, 2, 3]
+    assert [(r.category_id, r.offset, r.complete) for r in day.crawl.crawl_state.collect()] == [(7, 4, True)]

@@ -139,3 +139,46 @@ def test_index_roundtrip(spark, sf01, scratch):
     a = sr.search_bm25(built, requests).collect()
     b = sr.search_bm25(stored, requests).collect()
     assert sorted(a) == sorted(b)
+
+
+def _small_index(spark):
+    facets = [[("brand", "A"), ("brand", "A"), (None, "x")], [("brand", "A"), ("size", "S")], None]
+    rows = [(i, n, f) for i, (n, f) in enumerate(zip(["red mug", "red cup", "blue pan"], facets))]
+    products = spark.createDataFrame(rows, "product_id long, name string, facet_groups array<struct<type:string,value:string>>")
+    return products, ib.build_index(products)
+
+
+def test_facets_count_every_match(spark):
+    from quarry.plans.search import search_facets
+
+    products, index = _small_index(spark)
+    requests = spark.createDataFrame([(1, "Red"), (1, "Red"), (2, "red red"), (3, "green"), (4, "mug pan")], "query_id long, query string")
+    got = sorted(tuple(r) for r in search_facets(index, requests, products).collect())
+    assert got == [(1, "brand", "A", 2), (1, "size", "S", 1), (2, "brand", "A", 2), (2, "size", "S", 1), (4, "brand", "A", 1)]
+
+
+def test_suggestions_for_failing_queries(spark):
+    from quarry.plans.reports import query_reformulations
+
+    _, index = _small_index(spark)
+    asked = ["teal jug", "jug teal", "jug teal", "teal mug", "red jug teal", "green", "blue pan"]
+    requests = spark.createDataFrame(list(enumerate(asked)), "query_id long, query string")
+    got = [tuple(r) for r in query_reformulations(index, requests).orderBy("rank").collect()]
+    assert got == [("jug teal", 3, 1, "red jug teal", 1, 2, 2 / 3), ("jug teal", 3, 2, "teal mug", 1, 1, 1 / 3)]
+
+
+def test_each_request_gets_its_own_count(spark):
+    from quarry.plans.search import search_hybrid, serve_search_requests
+
+    products, index = _small_index(spark)
+    requests = spark.createDataFrame(
+        [(1, "red", "bm25", 1), (2, "red", "bm25", 1000000), (3, "red", "BERT", 1), (4, "x", "BERT", None), (5, "red", "bm25", 0), (6, "red", "other", 5)],
+        "query_id long, query string, model_type string, top_n int")
+    vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(3)], "product_id long, embedding array<float>")
+    asked = spark.createDataFrame([(3, [1.0, 0.0]), (4, [0.0, 0.0])], "query_id long, embedding array<float>")
+    got = sorted((r.query_id, r.rank, r.product_id) for r in serve_search_requests(index, requests, asked, vectors, products).collect())
+    assert got == [(1, 1, 0), (2, 1, 0), (2, 2, 1), (3, 1, 1), (4, 1, 1), (4, 2, 2)]
+    fused = {(r.query_id, r.rank): (r.product_id, r.bm25_rank, r.dense_rank) for r in
+             search_hybrid(index, requests, asked, vectors, products).collect()}
+    # Query 3: product 1 is second and first, product 0 first, product 2 second.
+    assert [fused[3, i] for i in (1, 2, 3)] == [(1, 2, 1), (0, 1, None), (2, None, 2)]

@@ -45,3 +45,41 @@ def test_new_products_by_day(spark):
     got = {r.run_date.day: (r.landed, r.rejected, r.new_products)
            for r in pr.new_products_by_day(stored, spark.createDataFrame(rows, LANDED)).collect()}
     assert got == {1: (2, 0, 1), 2: (2, 1, 0), 3: (1, 0, 1)}
+
+
+def test_history_of_versions(spark):
+    rows = [_row(1, 1, 1, "5"), _row(1, 2, 1, "6"), _row(3, 1, 1, "6"), _row(4, 1, 1, "7"), _row(5, 1, 1, "6"), _row(5, 1, 1, "6")]
+    clean, _ = pr.clean_products(spark.createDataFrame(rows, LANDED))
+    got = [(r.version, r.price, r.valid_from.day, r.valid_to and r.valid_to.day, r.days)
+           for r in pr.product_history(clean).orderBy("version").collect()]
+    assert got == [(1, 6.0, 1, 4, 2), (2, 7.0, 4, 5, 1), (3, 6.0, 5, None, 1)]
+
+
+def test_landed_array_files(spark, scratch):
+    """Files of one JSON array each load like JSON Lines, and the archive holds each record once."""
+    import os
+
+    from quarry.plans.ingest import load_landed_day
+    from quarry.sources.landed import archive_landed
+
+    record = '{"landed_at": "2026-01-01T02:00:00.000005Z", "batch_file": "f", "id": 4, "name": "", "price": {"current": {"value": "3"}}}'
+    os.makedirs(f"{scratch}/landed/run_date=2026-01-01")
+    for name, array in (("a", f"[{record},\n{record}]"), ("b", f"[{record}, {{}}]")):
+        with open(f"{scratch}/landed/run_date=2026-01-01/{name}.json", "w") as file:
+            file.write(array)
+    got = archive_landed(spark, f"{scratch}/landed", f"{scratch}/archive").collect()
+    assert sorted((r.id or 0, r.name, r.landed_at and r.landed_at.microsecond, r.copies) for r in got) == [(0, None, None, 1), (4, "", 5, 3)]
+    spark.createDataFrame([], pr.PRODUCT_SCHEMA).write.parquet(f"{scratch}/products")
+    loaded = load_landed_day(spark, f"{scratch}/landed", "2026-01-01", f"{scratch}/products", f"{scratch}/rejects", multi_line=True)
+    assert [(r.product_id, r.price) for r in loaded.collect()] == [(4, 3.0)]
+
+
+def test_catalog_from_csv(spark, scratch):
+    """Names made up for the test: white space, quotes, line breaks, empty and null."""
+    from quarry.sources.tables import scan_catalog
+
+    names = [" a ", 'b "c", d', "e\r\nf\\", "", None, "\u00e9\U0001f600"]
+    rows = spark.createDataFrame(list(enumerate(names)), "product_id long, name string")
+    options = {"escape": '"', "quoteAll": "true", "multiLine": "true", "lineSep": "\n", "nullValue": "\0", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows.write.options(**options).csv(f"{scratch}/csv")
+    assert [r.name for r in scan_catalog(spark, "csv", f"{scratch}/csv", options).orderBy("product_id").collect()] == names
