@@ -10,8 +10,10 @@ so the first arrival of an id is the row that ends up stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import products as pr
+from quarry.operators.paging import product_id
 from quarry.sources.landed import LANDED_COLUMNS, LANDED_RECORD_SCHEMA
 from quarry.streaming.epochs import write_epoch
 
@@ -27,6 +29,7 @@ def landed_stream(spark: SparkSession, landed_root: str, max_files_per_trigger:
         .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", "false")
         .json(landed_root)
+        .withColumn("id", product_id(F.col("id")))
         .select(*LANDED_COLUMNS)
     )
 
