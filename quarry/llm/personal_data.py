@@ -214,10 +214,16 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; of spans that overlap, the first stands."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))))
+    """The text with each span replaced by its kind in brackets.
+
+    Spans that overlap are replaced as one, up to the last of their ends; it is named by the
+    first to start, and by the longest of those that start together.
+    """
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s.start.alias("start"), (-s.end).alias("longest"), s.end.alias("end"), s.kind.alias("kind"))))
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    joined = F.aggregate(ordered, start, lambda r, s: F.when(s.start < r.at, r).otherwise(F.struct(
-        F.concat(r.done, F.substring(text, r.at + 1, s.start - r.at), F.lit("["), F.upper(s.kind), F.lit("]")).alias("done"), s.end.alias("at"))),
+    joined = F.aggregate(ordered, start, lambda r, s: F.when(
+        s.start < r.at, F.struct(r.done.alias("done"), F.greatest(r.at, s.end).alias("at"))).otherwise(F.struct(
+            F.concat(r.done, F.substring(text, r.at + 1, s.start - r.at), F.lit("["), F.upper(s.kind), F.lit("]")).alias("done"), s.end.alias("at"))),
         lambda r: F.concat(r.done, F.substring(text, r.at + 1, F.char_length(text))))
     return F.when(F.size(spans) > 0, joined).otherwise(text)

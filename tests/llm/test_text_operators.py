@@ -84,6 +84,13 @@ def test_personal_data_spans_and_masking(spark):
     assert masked[0] is None and masked[2] == "mail [EMAIL] now" and masked[5].startswith("call [PHONE]") and masked[6] == "v 2.0"
 
 
+def test_overlapping_personal_data_is_masked_to_its_last_end(spark):
+    # Made-up numbers and addresses that run into each other.
+    texts = ["call +1 368 555 0098 99bob@mail.com now", "+15551234567.john@mail.com", "+1 368 555 0098 1.2.3.4, a@mail.com"]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs(spark, texts)).collect()}
+    assert masked == {0: "call [PHONE] now", 1: "[EMAIL]", 2: "[PHONE], [EMAIL]"}
+
+
 def test_repeated_numbers_are_labelled_alike():
     strict = [f"call +1 ({i}) 555-{i * 7 % 9000 + 1000} today, room {i % 10}" for i in range(200, 500)]
     weights = personal_data.fit_field(strict)
