@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, folder)``; all but the last return the columns of
 ``documents``.  ``folder`` holds the tables that a stage needs besides (``benchmark``).
+
+Stages judge rows, not ids: a document without an id is treated like any other, and rows may
+share an id or repeat as a whole.
 """
 
 from __future__ import annotations
@@ -17,21 +20,27 @@ from quarry.sources.tables import read_table
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told: those without any letter."""
-    found = language.identify_language(docs, language.language_profiles(docs))
-    return docs.join(found.where(F.col("lang_pred") == language.UNKNOWN).select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    found = language.find_language(F.col("text"), language.language_profiles(docs))
+    return docs.where(found.lang_pred != language.UNKNOWN)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate class."""
-    classes = simhash.near_duplicate_classes(docs)
-    return docs.join(classes.where(F.col("id") == F.col("component")).select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    """Keep one row of each near-duplicate class: one with the least id, or with none if the whole class has none."""
+    # Numbers are written with the rows, as computing them again could give others.
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    classes = simhash.near_duplicate_classes(rows, "row").select(F.col("id").alias("row"), "component")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = classes.join(rows.select("row", "doc_id"), "row").groupBy("component").agg(first.alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat benchmark items over at least a twentieth of their words."""
-    found = contamination.contamination(docs, read_table(spark, folder, "benchmark"))
+    # Equal structs may hold nulls, so rows without an id are found again too.
+    rows = docs.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    found = contamination.contamination(rows, read_table(spark, folder, "benchmark"), "row")
     hit = found.where(contamination.is_contaminated(F.col("n_hit"), F.col("n_words")))
-    return docs.join(hit.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    return rows.join(hit.select(F.col("id").alias("row")), "row", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import slices
@@ -82,24 +82,23 @@ def language_profiles(labelled: DataFrame, text_col: str = "text", label_col: st
     return profiles
 
 
-def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """``(id, lang_pred, score)`` per row: the most similar language of each whole text and its cosine, at least 0.
+def find_language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
+    """The most similar language of each whole text and its cosine, as a struct ``(lang_pred, score)``.
 
     The text's length is that of its trigram counts, as trigram vectors are nearly at right
     angles.  A null text, or one without letters, is ``und`` with score 0, and so is every text
-    if there are no profiles.  Repeated rows come back as often; other columns are not read.
+    if there are no profiles.
     """
     names = np.array([*sorted(profiles), UNKNOWN], dtype=object)
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = symbol_table()
         prototypes = np.array([profiles[n] for n in names[:-1]], dtype=np.float32).reshape(-1, DIMENSIONS)
         products = np.concatenate([bound_vectors(np.arange(at, at + 8192)).astype(np.float32) @ prototypes.T
                                    for at in range(0, SYMBOLS ** 3, 8192)])
-        for rows in batches:
+        for texts in batches:
             best, score = [], []
-            for run in slices(rows["text"]):
+            for run in slices(texts):
                 number, owner = trigrams(run, table)
                 held, times = np.unique(owner * SYMBOLS ** 3 + number, return_counts=True)
                 owner, number = held // SYMBOLS ** 3, held % SYMBOLS ** 3
@@ -109,8 +108,16 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], id_col:
                 known = (length > 0) & (len(prototypes) > 0)
                 best.append(np.where(known, cosines.argmax(axis=0) if len(prototypes) else 0, len(names) - 1))
                 score.append(np.where(known, np.clip(cosines.max(axis=0, initial=0), 0, 1), 0))
-            yield pd.DataFrame({"id": rows["id"], "lang_pred": names[np.concatenate(best)] if best else [],
+            yield pd.DataFrame({"lang_pred": names[np.concatenate(best)] if best else [],
                                 "score": np.concatenate(score) if score else []})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(predict, f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double")
+    return F.pandas_udf(predict, "lang_pred string, score double")(text)
+
+
+def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """``(id, lang_pred, score)`` per row, as ``find_language`` tells them.
+
+    Repeated rows come back as often; other columns are not read.
+    """
+    return docs.select(F.col(id_col).alias("id"), find_language(F.col(text_col), profiles).alias("found")).select("id", "found.*")
