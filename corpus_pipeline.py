@@ -49,10 +49,15 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Byte-level BPE ids of every text, with a check that they decode to it."""
+    """Byte-level BPE ids of every text; ids that don't decode to their text are an error."""
     ranks = vocabulary("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select(F.col("id").alias("doc_id"), "ids", F.size("ids").alias("n_tokens"), F.octet_length("decoded").alias("n_bytes"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    # Ids pass through pandas as text: as numbers, large ones are rounded where another row has none.
+    rows = docs.withColumn("row", F.struct(F.col("doc_id").cast("string").alias("doc_id"), digest.alias("digest")))
+    decoded = byte_bpe.decode(byte_bpe.encode(rows, ranks, "row"), ranks)
+    n_bytes = F.when(F.sha2("decoded", 256) == F.col("id.digest"), F.octet_length("decoded")).otherwise(
+        F.raise_error(F.concat(F.lit("token ids don't decode to the text of document "), F.coalesce("id.doc_id", F.lit("without id")))))
+    return decoded.select(F.col("id.doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "ids", F.size("ids").alias("n_tokens"), n_bytes.alias("n_bytes"))
 
 
 STAGES = [

@@ -2,6 +2,9 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -51,5 +54,12 @@ def test_masking_keeps_all_rows(spark, scratch):
 
 def test_tokenizing_keeps_all_rows(spark, scratch):
     rows = [(None, "some words"), (LARGE, "some words"), (LARGE, "some words"), (2, None), (None, "é")]
-    found = pipeline.tokenized(spark, docs(spark, rows), scratch).collect()
+    found = pipeline.tokenized(spark, docs(spark, rows).coalesce(1), scratch).collect()
     assert ordered((r.doc_id, r.n_bytes) for r in found) == ordered((i, len((t or "").encode())) for i, t in rows)
+
+
+def test_ids_that_decode_to_another_text_are_an_error(spark, scratch, monkeypatch):
+    encode = pipeline.byte_bpe.encode
+    monkeypatch.setattr(pipeline.byte_bpe, "encode", lambda *given: encode(*given).withColumn("ids", F.reverse("ids")))
+    with pytest.raises(Exception, match="don't decode to the text of document 7"):
+        pipeline.tokenized(spark, docs(spark, [(7, "some words")]), scratch).collect()
