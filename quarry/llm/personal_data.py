@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import stored
+
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 # At most so many documents with digits or at signs teach the field.
@@ -179,10 +181,25 @@ def all_spans(text: str, weights: tuple[np.ndarray, ...]) -> list[tuple[int, int
     return sorted(found)
 
 
+def training_texts(docs: DataFrame, text_col: str = "text", size: int = TRAINING_DOCS) -> list[str]:
+    """At most ``size`` distinct texts with digits or at signs, drawn by hash from all rows.
+
+    Each kind that the patterns find has an equal share, and so have texts without findings.
+    """
+    def kinds(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted({k for k, _, _ in pattern_spans(t)}) or [len(KINDS)] for t in texts], dtype=object)
+
+    texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]")).withColumn("rank", F.xxhash64("text"))
+    ranks = stored(texts.select("rank", F.pandas_udf(kinds, "array<int>")("text").alias("kinds")).distinct(), "personal-data-kinds")
+    chosen = {r["rank"] for kind in range(len(KINDS) + 1)
+              for r in ranks.where(F.array_contains("kinds", kind)).select("rank").orderBy("rank").limit(size // (len(KINDS) + 1)).collect()}
+    drawn = texts.where(F.col("rank").isin(chosen)).groupBy("rank").agg(F.first("text").alias("text"))
+    return [r.text for r in sorted(drawn.collect())]
+
+
 def find_spans(docs: DataFrame, text_col: str = "text") -> Column:
     """The spans of ``docs``' texts as an expression, with a field fitted on some of them now."""
-    sample = docs.where(F.col(text_col).rlike("[0-9@]")).select(F.col(text_col).alias("text")).limit(TRAINING_DOCS).toPandas()["text"]
-    weights = fit_field(list(sample))
+    weights = fit_field(training_texts(docs, text_col))
 
     def find(texts: pd.Series) -> pd.DataFrame:
         found = [all_spans(t, weights) if t else [] for t in texts]

@@ -91,6 +91,14 @@ def test_overlapping_personal_data_is_masked_to_its_last_end(spark):
     assert masked == {0: "call [PHONE] now", 1: "[EMAIL]", 2: "[PHONE], [EMAIL]"}
 
 
+def test_every_kind_teaches_the_field_wherever_it_stands(spark):
+    # Made-up addresses and numbers; the first rows all hold one kind.
+    rare = ["ip 10.0.0.1", "card 4111 1111 1111 1111", "call +1 (368) 555-0098", "room 12"]
+    texts = docs(spark, [f"mail a{i}@mail.com" for i in range(200)] + ["mail a0@mail.com", None, "no digits"] + rare)
+    drawn = personal_data.training_texts(texts, size=50)
+    assert set(rare) <= set(drawn) and len(drawn) == len(set(drawn)) == 14
+
+
 def test_repeated_numbers_are_labelled_alike():
     strict = [f"call +1 ({i}) 555-{i * 7 % 9000 + 1000} today, room {i % 10}" for i in range(200, 500)]
     weights = personal_data.fit_field(strict)
