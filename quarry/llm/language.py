@@ -5,8 +5,8 @@ rotated by its place, by multiplication; a text bundles its trigrams by addition
 a language's prototype over all its labelled texts.  A text takes the language with the
 largest cosine.
 
-Letters fall into ``SYMBOLS`` classes, so there are ``SYMBOLS ** 3`` trigrams whatever the
-script, and their products with the prototypes are tabulated once per task.
+A letter's vector is made from its code point, so no two letters share one.  Trigrams are
+numbered by their letters' code points, and each task remembers the products of those it met.
 """
 
 from __future__ import annotations
@@ -20,55 +20,111 @@ from pyspark.sql import functions as F
 
 from quarry.llm.pieces import slices
 
-SYMBOLS = 64
 DIMENSIONS = 1024
 SEED = 7
 UNKNOWN = "und"
+# Bits of a code point in a trigram's number.
+WIDTH = 21
+# Trigrams after which a task forgets the products it holds.
+REMEMBERED = 1 << 20
 
 
-def symbol_table() -> np.ndarray:
-    """Class of every code point: 0 for what is no letter, 1 to 26 for a to z, the others shared out by number."""
-    letters = np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
-    classes = np.where(letters, 27 + np.arange(0x110000) % (SYMBOLS - 27), 0).astype(np.int32)
-    classes[ord("a"): ord("z") + 1] = np.arange(1, 27)
-    return classes
+def letter_table() -> np.ndarray:
+    """Every letter's own code point, and 0 for what is no letter."""
+    return np.fromiter((c if chr(c).isalpha() else 0 for c in range(0x110000)), dtype=np.int64, count=0x110000)
 
 
-def trigrams(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram numbers of all texts and the text each belongs to; words are parted by one blank."""
+def trigrams(texts: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct trigrams of each text: their numbers, the text each belongs to and how often it has it.
+
+    Words are parted by one blank.
+    """
     lowered = [f" {t.lower()} " for t in texts]
-    symbol = table[np.frombuffer("".join(lowered).encode("utf-32-le"), dtype="<u4")]
+    letter = table[np.frombuffer("".join(lowered).encode("utf-32-le"), dtype="<u4")]
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
-    keep = (symbol > 0) | np.append(True, (symbol[:-1] > 0) | (owner[1:] != owner[:-1]))
-    symbol, owner = symbol[keep], owner[keep]
-    number = (symbol[:-2] * SYMBOLS + symbol[1:-1]) * SYMBOLS + symbol[2:]
-    inside = (owner[:-2] == owner[2:]) & (symbol[1:-1] > 0)
-    return number[inside], owner[:-2][inside]
+    keep = (letter > 0) | np.append(True, (letter[:-1] > 0) | (owner[1:] != owner[:-1]))
+    letter, owner = letter[keep], owner[keep]
+    # Letters are numbered anew among those met here, so that pairs are small numbers too.
+    met = np.zeros(len(table), dtype=bool)
+    met[letter] = True
+    letters = np.flatnonzero(met)
+    place = np.zeros(len(table), dtype=np.int64)
+    place[letters] = np.arange(len(letters))
+    inside = (owner[:-2] == owner[2:]) & (letter[1:-1] > 0)
+    short = place[letter]
+    grams, which = _distinct(((short[:-2] * len(letters) + short[1:-1]) * len(letters) + short[2:])[inside])
+    held, times = np.unique(owner[:-2][inside] * max(len(grams), 1) + which, return_counts=True)
+    first, second, third = (letters[grams // len(letters) ** i % len(letters)] for i in (2, 1, 0))
+    number = (first << 2 * WIDTH) | (second << WIDTH) | third
+    return number[held % max(len(grams), 1)], held // max(len(grams), 1), times
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and each value's place among them; small ones are found without sorting."""
+    top = int(values.max(initial=0)) + 1
+    if top > 1 << 22:
+        return np.unique(values, return_inverse=True)
+    met = np.zeros(top, dtype=bool)
+    met[values] = True
+    return np.flatnonzero(met), (np.cumsum(met) - 1)[values]
+
+
+def letter_vectors(letters: np.ndarray) -> np.ndarray:
+    """The vectors of some code points: the bits of their hashes (splitmix64) as +1 and -1."""
+    words = DIMENSIONS // 64
+    mixed = (letters.astype(np.uint64)[:, None] * np.uint64(words) + np.arange(words, dtype=np.uint64) + np.uint64(SEED << 32)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> np.uint64(31)
+    return np.unpackbits(mixed.astype("<u8").view(np.uint8), axis=1).astype(np.int8) * 2 - 1
 
 
 def bound_vectors(numbers: np.ndarray) -> np.ndarray:
     """The vectors of some trigrams."""
-    letters = np.random.default_rng(SEED).choice(np.array([-1, 1], dtype=np.int8), size=(SYMBOLS, DIMENSIONS))
-    first, second, third = numbers // SYMBOLS ** 2, numbers // SYMBOLS % SYMBOLS, numbers % SYMBOLS
-    return np.roll(letters, 2, axis=1)[first] * np.roll(letters, 1, axis=1)[second] * letters[third]
+    parts = [numbers >> shift & (1 << WIDTH) - 1 for shift in (2 * WIDTH, WIDTH, 0)]
+    letters, which = np.unique(np.concatenate(parts), return_inverse=True)
+    vectors, (first, second, third) = letter_vectors(letters), which.reshape(3, -1)
+    return np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
+
+
+class Products:
+    """Inner products of trigram vectors with the prototypes, remembered in the order of the trigrams' numbers."""
+
+    def __init__(self, prototypes: np.ndarray):
+        self.prototypes = prototypes
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.values = np.zeros(0, dtype=np.int64), np.zeros((0, len(self.prototypes)), dtype=np.float32)
+
+    def of(self, numbers: np.ndarray) -> np.ndarray:
+        wanted, which = np.unique(numbers, return_inverse=True)
+        new = np.setdiff1d(wanted, self.numbers, assume_unique=True)
+        if len(new):
+            if len(self.numbers) > REMEMBERED:
+                self.forget()
+                new = wanted
+            found = [bound_vectors(new[at: at + 8192]).astype(np.float32) @ self.prototypes.T for at in range(0, len(new), 8192)]
+            joined = np.concatenate([self.numbers, new])
+            order = np.argsort(joined)
+            self.numbers, self.values = joined[order], np.concatenate([self.values, *found])[order]
+        return self.values[np.searchsorted(self.numbers, wanted)[which]]
 
 
 def language_profiles(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> dict[str, np.ndarray]:
     """Unit prototype of each language from all labelled texts; rows with a null text or label teach nothing.
 
-    Tasks send trigram counts, so what is gathered depends on the number of languages only.
+    Tasks send trigram counts, so what is gathered depends on the languages' distinct trigrams only.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, totals = symbol_table(), {}
+        table = letter_table()
         for rows in batches:
             for lang, texts in rows.groupby("lang")["text"]:
-                total = totals.setdefault(lang, np.zeros(SYMBOLS ** 3, dtype=np.int64))
                 for run in slices(texts):
-                    total += np.bincount(trigrams(run, table)[0], minlength=SYMBOLS ** 3)
-        for lang, total in totals.items():
-            held = np.flatnonzero(total)
-            yield pd.DataFrame({"lang": lang, "gram": held, "n": total[held]})
+                    number, _, times = trigrams(run, table)
+                    grams, which = np.unique(number, return_inverse=True)
+                    yield pd.DataFrame({"lang": lang, "gram": grams, "n": np.bincount(which, weights=times, minlength=len(grams)).astype(np.int64)})
 
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("lang")).dropna()
     counts = rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
@@ -92,18 +148,16 @@ def find_language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     names = np.array([*sorted(profiles), UNKNOWN], dtype=object)
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = symbol_table()
+        table = letter_table()
         prototypes = np.array([profiles[n] for n in names[:-1]], dtype=np.float32).reshape(-1, DIMENSIONS)
-        products = np.concatenate([bound_vectors(np.arange(at, at + 8192)).astype(np.float32) @ prototypes.T
-                                   for at in range(0, SYMBOLS ** 3, 8192)])
+        known_products = Products(prototypes)
         for texts in batches:
             best, score = [], []
             for run in slices(texts):
-                number, owner = trigrams(run, table)
-                held, times = np.unique(owner * SYMBOLS ** 3 + number, return_counts=True)
-                owner, number = held // SYMBOLS ** 3, held % SYMBOLS ** 3
+                number, owner, times = trigrams(run, table)
+                products = known_products.of(number)
                 length = np.sqrt(np.bincount(owner, weights=times.astype(float) ** 2, minlength=len(run)))
-                cosines = np.array([np.bincount(owner, weights=times * products[number, i], minlength=len(run))
+                cosines = np.array([np.bincount(owner, weights=times * products[:, i], minlength=len(run))
                                     for i in range(len(prototypes))]).reshape(-1, len(run)) / np.maximum(length * np.sqrt(DIMENSIONS), 1)
                 known = (length > 0) & (len(prototypes) > 0)
                 best.append(np.where(known, cosines.argmax(axis=0) if len(prototypes) else 0, len(names) - 1))

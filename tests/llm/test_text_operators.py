@@ -116,6 +116,13 @@ def test_language_of_held_out_texts(spark):
     assert {r.lang_pred for r in language.identify_language(docs(spark, texts), {}).collect()} == {"und"}
 
 
+def test_languages_that_differ_in_letters_beyond_a_to_z(spark):
+    # Made-up words whose only difference is one letter.
+    profiles = language.language_profiles(spark.createDataFrame([("баба баб", "one"), ("іаіа іаі", "two")], "text string, lang string"))
+    found = {r.id: r.lang_pred for r in language.identify_language(docs(spark, ["баба", "іаіа", "баб", "іаі"]), profiles).collect()}
+    assert found == {0: "one", 1: "two", 2: "one", 3: "two"}
+
+
 def test_capacity_is_the_smallest_possible():
     def least(sizes, shards):
         if shards == 1 or len(sizes) <= 1:
