@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from quarry.llm import (
     byte_bpe,
     contamination,
+    hard_negatives,
     language,
     licenses,
+    minhash,
     personal_data,
+    ranked_search,
     sharding,
     simhash,
     token_counts,
@@ -105,6 +108,31 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    top = ranked_search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
+    return top.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def shingle_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of documents that share four fifths of their word pairs, and which one of it to keep."""
+    classes = minhash.near_duplicate_classes(read_table(spark, folder, "documents"))
+    return classes.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                          (F.col("id") == F.col("component")).alias("kept"))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Near misses for every hundredth embedding: other labels that score 30 to 90 percent of a positive.
+
+    Every seventh embedding is mislabelled by one first, as labels in training data are.
+    """
+    rows = read_table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return hard_negatives.hard_negatives(rows.where(finite).select("vec_id", label.alias("label"), whole.alias("values")), F.col("vec_id") % 100 == 0)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth embedding with all others."""
     rows = read_table(spark, folder, "embeddings")
