@@ -37,6 +37,8 @@ SIZE_STEP = 0.02
 
 # One bit each of more hashes, in words of 64, for the members of large bands; words compared at a time.
 FINE_WORDS, FINE_BATCH = 48, 8
+# Up to so many keys are sent to every task (16 bytes each, and up to three times that as texts).
+BROADCAST_ROWS = 2_000_000
 
 _random = np.random.default_rng(20)
 FLIPS = _random.integers(0, 1 << 32, max(HASHES, FINE_WORDS * 64), dtype=np.uint32)[:, None]
@@ -124,21 +126,43 @@ def _still_likely(percent: int):
     return likely
 
 
-def _sketches(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """A row per document: its shingle set, the set's 128-bit digest, and its signature."""
-    kind = docs.schema[id_col].dataType
+def _few(keys: DataFrame) -> DataFrame:
+    """Keys of a stored table, sent to all tasks if they are few enough and shuffled if not."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+def _named(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    # Ids pass through pandas as text: as numbers, large ones are rounded where another row has none.
+    return docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("binary").alias("text"), F.xxhash64(text_col).alias("of_text"))
+
+
+def _sketches(rows: DataFrame, shingle: int) -> DataFrame:
+    """A row per document: the size and 128-bit digest of its shingle set, and the set's signature."""
 
     def sketch(batches):
-        for rows in batches:
-            sets = [shingle_set(t, shingle) for t in rows["text"]]
+        for batch in batches:
+            sets = [shingle_set(t, shingle) for t in batch["text"]]
             digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), dtype="<i8").reshape(-1, 2)
-            yield pd.DataFrame({"id": rows["id"], "row": rows["row"], "n": [len(s) for s in sets], "d1": digests[:, 0], "d2": digests[:, 1],
-                                "signature": [signature(s).tobytes() for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+            yield batch[["id", "node", "of_text"]].assign(
+                n=[len(s) for s in sets], d1=digests[:, 0], d2=digests[:, 1], signature=[signature(s).tobytes() for s in sets])
 
-    # Ids pass through pandas as text: as numbers, large ones are rounded where another row has none.
-    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("binary").alias("text"))
-    made = rows.mapInPandas(sketch, "id string, row bigint, n bigint, d1 bigint, d2 bigint, signature binary, shingles array<bigint>")
-    return made.withColumn("id", F.col("id").cast(kind))
+    return rows.withColumn("node", F.monotonically_increasing_id()).mapInPandas(
+        sketch, "id string, node bigint, of_text bigint, n bigint, d1 bigint, d2 bigint, signature binary")
+
+
+def _sets(rows: DataFrame, sketches: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
+    """``(node, n, signature, shingles)`` of the given nodes, whose texts are read again."""
+    wanted = stored(sketches.join(_few(nodes), "node", "left_semi").select("id", "node", "of_text", "n", "signature"), "minhash-wanted")
+    keys = wanted.select(F.col("id").alias("wanted_id"), "node", F.col("of_text").alias("wanted_text"))
+    found = rows.join(_few(keys), (F.col("of_text") == F.col("wanted_text")) & F.col("id").eqNullSafe(F.col("wanted_id")))
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t, shingle).view(np.int64) for t in texts])
+
+    # A row that repeats as a whole is found as often.
+    single = found.select("node", "text").dropDuplicates(["node"]).select("node", shingles("text").alias("shingles"))
+    return wanted.select("node", "n", "signature").join(single, "node")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -155,7 +179,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _profiles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Per node: its set's size, how many of its shingles no other of these nodes has, and the fine signature."""
-    own_sets = sets.join(nodes, "node", "left_semi").select("node", "n", "shingles")
+    own_sets = sets.join(_few(nodes), "node", "left_semi").select("node", "n", "shingles")
     held = own_sets.select("node", F.explode("shingles").alias("shingle"))
     single = held.groupBy("shingle").agg(F.count("*").alias("nodes"), F.min("node").alias("node")).where("nodes = 1")
     counts = single.groupBy("node").agg(F.count("*").alias("own"))
@@ -163,14 +187,18 @@ def _profiles(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return signed.join(counts, "node", "left").fillna(0, "own")
 
 
-def _links(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Links between nodes that give the same classes as all pairs that are similar enough and share a band."""
+def _members(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(pivot, node)``: every node that shares a band, with that band's pivot."""
     bands = [F.xxhash64(F.lit(i), F.substring("signature", i * 4 * ROWS + 1, 4 * ROWS)) for i in range(BANDS)]
-    keyed = sets.join(nodes, "node", "left_semi").select("node", F.explode(F.array(*bands)).alias("band"))
+    keyed = sketches.join(_few(nodes), "node", "left_semi").select("node", F.explode(F.array(*bands)).alias("band"))
     # Pivots are the first in one order of all nodes, so most bands of a class name the same one.
     first = F.min(F.struct(F.xxhash64("node").alias("at"), "node")).alias("pivot")
     shared = keyed.groupBy("band").agg(F.count("*").alias("size"), first).where("size > 1")
-    members = stored(keyed.join(shared, "band").select(F.col("pivot.node").alias("pivot"), "node").distinct(), "minhash-members")
+    return keyed.join(shared, "band").select(F.col("pivot.node").alias("pivot"), "node").distinct()
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that give the same classes as all pairs of members that are similar enough."""
     pairs = members.where("pivot <> node").select(F.least("pivot", "node").alias("u"), F.greatest("pivot", "node").alias("v")).distinct()
     links = stored(_verified(pairs, sets, percent), "minhash-links")
 
@@ -179,7 +207,7 @@ def _links(sets: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     sizes = labelled.groupBy("pivot", "label").agg(F.count("*").alias("size"))
     main = sizes.groupBy("pivot").agg(F.max(F.struct("size", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
     groups = stored(labelled.join(main.select("pivot", F.col("main.label").alias("main")), "pivot"), "minhash-groups")
-    profiles = stored(_profiles(groups.select("node").distinct(), sets), "minhash-profiles")
+    profiles = stored(_profiles(stored(groups.select("node").distinct(), "minhash-open"), sets), "minhash-profiles")
     return links.union(_verified(_outside_pairs(groups.join(profiles, "node"), percent), sets, percent))
 
 
@@ -209,10 +237,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     text has no shingles and is linked with nothing.  Repeated rows come back as often; a null
     id stays and is a component only where no linked row has an id.  Other columns are not read.
     """
-    sketches = stored(_sketches(docs, id_col, text_col, shingle), "minhash-sketches")
-    nodes = stored(sketches.where("n > 0").groupBy("d1", "d2").agg(F.min("row").alias("node"), F.min("id").alias("first")), "minhash-nodes")
-    labels = component_labels(_links(sketches.withColumnRenamed("row", "node"), nodes.select("node"), percent))
-    labelled = nodes.join(labels, "node", "left").select("d1", "d2", "first", F.coalesce("component", "node").alias("label"))
+    rows = _named(docs, id_col, text_col)
+    sketches = stored(_sketches(rows, shingle), "minhash-sketches")
+    ids = F.min(F.col("id").cast(docs.schema[id_col].dataType))
+    nodes = stored(sketches.where("n > 0").groupBy("d1", "d2").agg(F.min("node").alias("node"), ids.alias("first")), "minhash-nodes")
+    members = stored(_members(sketches, nodes.select("node")), "minhash-members")
+    sets = stored(_sets(rows, sketches, stored(members.select("node").distinct(), "minhash-shared"), shingle), "minhash-sets")
+    labelled = nodes.join(component_labels(_links(members, sets, percent)), "node", "left").select(
+        "d1", "d2", "first", F.coalesce("component", "node").alias("label"))
     least = labelled.groupBy("label").agg(F.min("first").alias("component"))
     classes = labelled.join(least, "label").select("d1", "d2", "component")
-    return sketches.join(classes, ["d1", "d2"], "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component"))
+    own = F.col("id").cast(docs.schema[id_col].dataType)
+    return sketches.select("id", "n", "d1", "d2").join(classes, ["d1", "d2"], "left").select(
+        own.alias("id"), F.col("n").alias("n_shingles"), F.coalesce("component", own).alias("component"))
