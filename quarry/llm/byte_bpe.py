@@ -9,7 +9,7 @@ back to their bytes.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -96,10 +96,12 @@ class ByteEncoder:
             yield [np.frombuffer(b"".join(parts), dtype="<i4") for parts in self.known.of(run)]
 
 
-def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``(id, ids)`` per row: token ids of each whole text under the rank table, without special tokens.
 
-    A null or empty text has no ids.  Rows stay as they are, repeated ones included; other
+    With ``decoded``, the bytes that the ids stand for follow, from the same pass: a second one
+    would keep another Python worker with its own tables beside each task.  A null or empty
+    text has no ids.  Rows stay as they are, repeated ones included; other
     columns are not read.
     """
     tokens = read_ranks(ranks)
@@ -111,11 +113,17 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
         for rows in batches:
             at = 0
             for ids in encoder.encode(rows["text"]):
-                yield pd.DataFrame({"id": rows["id"].iloc[at: at + len(ids)].array, "ids": ids})
+                part = pd.DataFrame({"id": rows["id"].iloc[at: at + len(ids)].array, "ids": ids})
+                yield part.assign(decoded=decoded_bytes(ids, tokens)) if decoded else part
                 at += len(ids)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>")
+    return rows.mapInPandas(run, f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>" + ", decoded binary" * decoded)
+
+
+def decoded_bytes(ids: Iterable[np.ndarray | None], tokens: list[bytes]) -> list[bytes]:
+    """The bytes that each array of ids stands for."""
+    return [b"".join(map(tokens.__getitem__, [] if i is None else np.asarray(i).tolist())) for i in ids]
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -124,7 +132,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            rows["decoded"] = [b"".join(map(tokens.__getitem__, [] if i is None else np.asarray(i).tolist())) for i in rows["ids"]]
+            rows["decoded"] = decoded_bytes(rows["ids"], tokens)
             yield rows
 
     kind = encoded.schema["id"].dataType.simpleString()

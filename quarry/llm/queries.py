@@ -152,7 +152,7 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
 def document_token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes they decode to."""
     ranks = vocabulary("byte_bpe_50k.tiktoken", tokenizers)
-    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode(read_table(spark, folder, "documents"), ranks, decoded=True)
     return decoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

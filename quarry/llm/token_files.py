@@ -8,6 +8,7 @@ read by decompressing its own frame only.  The dictionary lies in a table beside
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +25,15 @@ from quarry.llm.pieces import Remembered, slices
 SAMPLE_DOCS, SAMPLE_CHARS, DICTIONARY_BYTES = 2000, 4000, 65536
 LEVEL = 1
 # Compressed bytes after which a pack is closed.
-PACK_BYTES = 1 << 20
+PACK_BYTES = 1 << 18
 
 
 class LibraryEncoder:
     """Token ids of whole texts as the tokenizers library gives them, each packed as little-endian uint32."""
 
     def __init__(self, definition: str):
+        # Spark runs a worker per core already; the library's own threads would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -81,7 +84,10 @@ def write_token_packs(docs: DataFrame, path: str, definition: str, end_id: int =
     """
     spark, end = docs.sparkSession, np.array([end_id], dtype="<u4").tobytes()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = rows.select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_DOCS).toPandas()["text"]
+    # The rows with the smallest hashes, so that no source at the front shapes the dictionary alone.
+    drawn = rows.select("text", F.xxhash64("id", "text").alias("drawn")).orderBy("drawn").limit(SAMPLE_DOCS)
+    start = (F.pmod("drawn", F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1).cast("int")
+    sample = drawn.select(F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).toPandas()["text"]
     dictionary = train_dictionary([ids + end for ids in LibraryEncoder(definition).encode(sample)])
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, bytearray(dictionary))], "dictionary_hash string, content binary").coalesce(1).write.parquet(

@@ -31,6 +31,22 @@ def test_language_stage_judges_each_row(spark, scratch):
     assert left(pipeline.identified(spark, docs(spark, good + bad), scratch)) == ordered(good)
 
 
+def test_unlabelled_documents_stay_and_get_a_language(spark, scratch):
+    bare = docs(spark, [(1, "some words"), (2, "123"), (3, None)]).withColumn("lang", F.lit(None).cast("string"))
+    assert left(pipeline.identified(spark, bare, scratch)) == [(1, "some words")]
+    labelled = docs(spark, [(4, "the words of the other text"), (5, "more of the words")])
+    found = pipeline.identified(spark, bare.union(labelled), scratch)
+    assert {r.doc_id: r.lang for r in found.collect()} == {1: "en", 4: "en", 5: "en"}
+
+
+def test_columns_of_any_name_pass_through(spark, scratch):
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    named = docs(spark, [(1, "some words")]).select("*", F.lit("kept").alias("row"), F.lit("too").alias("found"))
+    for stage in (pipeline.identified, pipeline.without_near_duplicates, pipeline.decontaminated, pipeline.without_personal_data):
+        named = stage(spark, named, scratch)
+        assert named.select("row", "found").collect() == [("kept", "too")], stage
+
+
 def test_one_row_of_each_near_duplicate_class_stays(spark, scratch):
     rows = [(5, "one text told twice"), (4, "one text told twice"), (4, "one text told twice"), (None, "one text told twice"),
             (None, "only here and without an id"), (None, "twice and never with an id"), (None, "twice and never with an id"),
@@ -60,6 +76,6 @@ def test_tokenizing_keeps_all_rows(spark, scratch):
 
 def test_ids_that_decode_to_another_text_are_an_error(spark, scratch, monkeypatch):
     encode = pipeline.byte_bpe.encode
-    monkeypatch.setattr(pipeline.byte_bpe, "encode", lambda *given: encode(*given).withColumn("ids", F.reverse("ids")))
+    monkeypatch.setattr(pipeline.byte_bpe, "encode", lambda *given, **more: encode(*given, **more).withColumn("decoded", F.lit(b"other words")))
     with pytest.raises(Exception, match="don't decode to the text of document 7"):
         pipeline.tokenized(spark, docs(spark, [(7, "some words")]), scratch).collect()
