@@ -17,9 +17,11 @@ from quarry.operators import index as ix
 from quarry.operators import lexical as lx
 from quarry.operators import paging as pg
 from quarry.operators import products as pr
+from quarry.operators import similar as sm
 from quarry.plans import ingest
 from quarry.plans import reports as rp
 from quarry.plans import index_build as ib
+from quarry.plans import index_segments as sg
 from quarry.plans import search as sr
 from quarry.session import work_dir
 from quarry.sources.tables import Tables
@@ -83,7 +85,7 @@ def idf_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bm25_term_weights(spark: SparkSession, folder: str) -> DataFrame:
-    return ib.build_index(Tables(spark, folder).products).term_weights
+    return ib.build_index(Tables(spark, folder).products).term_weights.drop("bucket")
 
 
 def build_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,6 +337,26 @@ def refresh_index_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return ib.write_index(merged, work_dir(spark, "index")).postings
 
 
+def index_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the stored products, then add each landed day's new ones as a segment of its own.
+
+    The terms that each day brings, with document frequencies and totals after its load.
+    """
+    t = Tables(spark, folder)
+    out = work_dir(spark, "daily-loads")
+    stored_rows = t.products.select(*pr.PRODUCT_COLUMNS)
+    new = _store(pr.new_products_with_day(stored_rows, pr.clean_products(t.landed_products)[0]), f"{out}/new-products")
+    stored_rows.write.parquet(f"{out}/products")
+    new.select(*pr.PRODUCT_COLUMNS).write.mode("append").parquet(f"{out}/products")
+    # Days are named so that they sort after the products stored before.
+    segments = stored_rows.select("product_id", "name", F.lit("0-stored").alias("segment")).union(
+        new.select("product_id", "name", F.concat(F.lit("day-"), F.col("run_date").cast("string"))))
+    sg.add_segments(segments, f"{out}/index")
+    days = sg.terms_by_segment(spark, f"{out}/index").where(F.col("segment").startswith("day-"))
+    return days.select(F.to_date(F.substring("segment", 5, 10)).alias("run_date"), "term",
+                       F.col("products").alias("new_products"), "df", "n_docs", "n_tokens")
+
+
 def daily_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Seed if needed, crawl and land the latest run, advance cursors, load its new products."""
     t = Tables(spark, folder)
@@ -388,6 +410,18 @@ def embed_texts(spark: SparkSession, folder: str) -> DataFrame:
     return names.unionByName(queries)
 
 
+def refresh_vectors_after_load(spark: SparkSession, folder: str, encoder_factory=None) -> DataFrame:
+    """Load the new products, encode the names that lack a vector and store the table that dense search reads."""
+    vectors = emb.refresh_vectors(insert_new_products(spark, folder), Tables(spark, folder).product_vectors, encoder_factory)
+    return _store(vectors, work_dir(spark, "vectors"))
+
+
+def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products like each product by embedding, for the whole catalog."""
+    t = Tables(spark, folder)
+    return sm.similar_products(dn.dense_candidates(t.product_vectors, t.products), t.products)
+
+
 def search_dense_text(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return sr.search_dense_text(t.products, t.search_requests, n=10, skip=1)

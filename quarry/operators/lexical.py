@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.porter import stem_each
 from quarry.functions.scoring import B, K1, bm25_weight, idf
 from quarry.functions.text import explode_elements, is_stop_word, split_query
+from quarry.session import stored
 
 ID = "product_id"
 
@@ -73,7 +74,7 @@ def idf_weights(dfs: DataFrame, stats: DataFrame) -> DataFrame:
 
 def bm25_term_weights(postings: DataFrame, lengths: DataFrame, idfs: DataFrame, stats: DataFrame,
                       k: float = K1, b: float = B) -> DataFrame:
-    """Document-side weight of every posting, so a search only sums precomputed products."""
+    """Document-side weight of every posting, so a search only sums precomputed products, and its product's bucket."""
     return (
         postings.join(lengths, ID)
         .join(idfs.select("term", "idf"), "term")
@@ -81,10 +82,58 @@ def bm25_term_weights(postings: DataFrame, lengths: DataFrame, idfs: DataFrame,
             "term", ID,
             bm25_weight(F.col("idf"), F.col("tf"), F.col("doc_length"),
                         stats.select("avg_doc_length").scalar(), k, b).alias("weight"),
+            product_bucket(F.col("doc_length"), stats.select("n_docs").scalar()).alias("bucket"),
         )
     )
 
 
+# Names of more terms share buckets, and a bucket of one length holds at most about so many products.
+LONGEST, BUCKET_PRODUCTS = 64, 50_000
+
+
+def product_bucket(doc_length: Column, n_docs: Column) -> Column:
+    """The bucket of a product: those with equally long names, split by id in a large catalog.
+
+    A term weighs the more the shorter the name, so the bucket tells how high a product can score.
+    """
+    parts = F.floor(n_docs / BUCKET_PRODUCTS) + 1
+    return F.least(doc_length, F.lit(LONGEST)) * parts + F.pmod(F.xxhash64(ID), parts)
+
+
+def weight_bounds(doc_weights: DataFrame) -> DataFrame:
+    """``(term, bucket, heaviest, products)``: how many products of the bucket hold a term, and the furthest from zero it weighs in any."""
+    return doc_weights.groupBy("term", "bucket").agg(F.max(F.abs("weight")).alias("heaviest"), F.count("*").alias("products"))
+
+
+def leading_scores(term_weights: DataFrame, doc_weights: DataFrame, bounds: DataFrame, texts: DataFrame,
+                   key: str = "query_id") -> DataFrame:
+    """The scores of ``bm25_scores`` that may be among a query's ``most`` best, ties included.
+
+    ``texts`` holds ``key`` and ``most``.  A query's most promising buckets are scored first, as many as
+    hold ``most`` matches; the score at that position is a floor, and buckets that can't reach it
+    are not read.
+    Both weights of a term have the sign of its idf, so contributions are never negative.
+    """
+    highest = F.sum(F.abs("weight") * F.col("heaviest")).alias("bound")
+    before = Window.partitionBy(key).orderBy(F.desc("bound"), "bucket").rowsBetween(Window.unboundedPreceding, -1)
+    reachable = term_weights.join(bounds, "term").groupBy(key, "bucket").agg(highest, F.max("products").alias("matches"))
+    first = F.coalesce(F.sum("matches").over(before), F.lit(0)) < F.col("most")
+    reachable = stored(reachable.join(texts.select(key, "most"), key).withColumn("first", first), "reachable-buckets")
+
+    def scored(buckets: DataFrame) -> DataFrame:
+        return bm25_scores(term_weights.join(buckets.select(key, "bucket"), key), doc_weights, key)
+
+    # Ranks count scores at six places, so the bound has to allow for rounding.
+    rounded = F.round("score", 6)
+    best = Window.partitionBy(key).orderBy(rounded.desc())
+    seeds = stored(scored(reachable.where("first")), "first-scores")
+    floors = seeds.withColumn("n", F.row_number().over(best)).join(texts.select(key, "most"), key).where("n = most").select(
+        key, rounded.alias("floor"))
+    rest = reachable.where("not first").join(floors, key, "left").where("floor is null or bound >= floor - 0.000001")
+    found = seeds.union(scored(rest)).join(floors, key, "left")
+    return found.where(F.col("floor").isNull() | (rounded >= F.col("floor"))).drop("floor")
+
+
 def query_term_weights(term_counts: DataFrame, dfs: DataFrame, stats: DataFrame, key: str = "query_id",
                        k: float = K1, b: float = B) -> DataFrame:
     """Query-side weight: the same formula with the query as the document; unknown terms have df 0.
@@ -116,10 +165,14 @@ def match_postings(term_counts: DataFrame, postings: DataFrame, lengths: DataFra
 
 
 def bm25_term_contributions(term_weights: DataFrame, doc_weights: DataFrame, key: str = "query_id") -> DataFrame:
-    """Per (query, term, product): both weights and their product, which sum to the score."""
+    """Per (query, term, product): both weights and their product, which sum to the score.
+
+    Query terms with a ``bucket`` meet the products of that bucket only.
+    """
     extra = ["first_pos"] if "first_pos" in term_weights.columns else []
+    shared = ["term", "bucket"] if "bucket" in term_weights.columns else ["term"]
     return term_weights.withColumnRenamed("weight", "query_weight").join(
-        doc_weights.select("term", ID, F.col("weight").alias("doc_weight")), "term"
+        doc_weights.select(*shared, ID, F.col("weight").alias("doc_weight")), shared
     ).select(key, "term", ID, "query_weight", "doc_weight",
              (F.col("query_weight") * F.col("doc_weight")).alias("contribution"), *extra)
 

@@ -48,14 +48,17 @@ def clean_products(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejects
 
 
-def first_arrivals(clean: DataFrame, order: list[str]) -> DataFrame:
-    """One row per product id: the least row by ``order``, then the product columns, nulls first."""
+def first_arrivals(clean: DataFrame, order: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per product id: the least row by ``order``, then the product columns, nulls first.
+
+    ``keep`` names columns of ``order`` to return besides the product's own.
+    """
     rest = [c for c in PRODUCT_COLUMNS if c not in ("product_id", *order)]
     key = F.struct(*[F.col(c) for c in order + rest])
     return (
         clean.groupBy("product_id")
         .agg(F.min(key).alias("first"))
-        .select("product_id", *[F.col(f"first.{c}").alias(c) for c in PRODUCT_COLUMNS if c != "product_id"])
+        .select("product_id", *[F.col(f"first.{c}").alias(c) for c in [*PRODUCT_COLUMNS, *keep] if c != "product_id"])
     )
 
 
@@ -68,6 +71,12 @@ def new_products(products: DataFrame, clean: DataFrame, order: list[str] = LANDE
     return first_arrivals(unseen, order).select(*PRODUCT_COLUMNS)
 
 
+def new_products_with_day(products: DataFrame, clean: DataFrame) -> DataFrame:
+    """The rows that loading day after day appends, with the ``run_date`` whose load adds each."""
+    unseen = clean.join(products.select("product_id"), "product_id", "left_anti")
+    return first_arrivals(unseen, ["run_date", *(c for c in LANDED_ORDER if c != "run_date")], keep=("run_date",))
+
+
 def insert_new_products(products: DataFrame, clean: DataFrame, order: list[str] = LANDED_ORDER) -> DataFrame:
     """The product table after an insert-if-absent merge (stored rows win)."""
     return products.select(*PRODUCT_COLUMNS).unionByName(new_products(products, clean, order))

@@ -1,6 +1,6 @@
 """Full rebuild of the lexical index, and its storage as a folder of Parquet tables.
 
-The index is six tables:
+The index is seven tables:
 
 * ``postings``: ``(term, product_id, tf)``, sorted by term within each file (files keep the
   aggregate's (term, product) hash layout, so a very common term is spread over many
@@ -9,8 +9,10 @@ The index is six tables:
 * ``corpus_stats``: one row ``(n_docs, n_tokens, avg_doc_length)``;
 * ``document_frequencies``: ``(term, df)``;
 * ``metadata``: ``(product_id, name)`` for display;
-* ``term_weights``: ``(term, product_id, weight)``, the document-side BM25 weight of every
-  posting, so a search sums precomputed products instead of re-deriving them.
+* ``term_weights``: ``(term, product_id, weight, bucket)``, the document-side BM25 weight of every
+  posting, so a search sums precomputed products instead of re-deriving them;
+* ``weight_bounds``: ``(term, bucket, heaviest, products)``, by which a search skips buckets of products that
+  can't reach its best results.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ DOC_STATS_SCHEMA = "product_id bigint, doc_length int, num_unique_words int"
 CORPUS_STATS_SCHEMA = "n_docs bigint, n_tokens bigint, avg_doc_length double"
 DF_SCHEMA = "term string, df bigint"
 METADATA_SCHEMA = "product_id bigint, name string"
-WEIGHTS_SCHEMA = "term string, product_id bigint, weight double"
+WEIGHTS_SCHEMA = "term string, product_id bigint, weight double, bucket bigint"
+BOUNDS_SCHEMA = "term string, bucket bigint, heaviest double, products bigint"
 
 TABLES = {
     "postings": POSTINGS_SCHEMA,
@@ -38,7 +41,9 @@ TABLES = {
     "document_frequencies": DF_SCHEMA,
     "metadata": METADATA_SCHEMA,
     "term_weights": WEIGHTS_SCHEMA,
+    "weight_bounds": BOUNDS_SCHEMA,
 }
+WEIGHT_TABLES = ("term_weights", "weight_bounds")
 
 
 @dataclass
@@ -49,12 +54,13 @@ class LexicalIndex:
     document_frequencies: DataFrame
     metadata: DataFrame
     term_weights: DataFrame
+    weight_bounds: DataFrame | None = None  # of a stored index only
 
     def lengths(self) -> DataFrame:
         return self.doc_stats.select("product_id", "doc_length")
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in TABLES}
+        return {name: getattr(self, name) for name in TABLES if getattr(self, name) is not None}
 
 
 def _derived(postings: DataFrame, doc_stats: DataFrame, metadata: DataFrame,
@@ -80,21 +86,17 @@ def build_index(products: DataFrame, id_col: str = "product_id", text_col: str =
     """
     filtered = _filtered_tokens(products, id_col, text_col, partitions)
     postings = ix.term_frequencies_from_tokens(filtered)
-    return _derived(postings, _doc_stats(products, id_col, postings), ix.product_metadata(products, id_col, text_col),
+    return _derived(postings, document_stats(products.select(F.col(id_col).alias("product_id")), postings), ix.product_metadata(products, id_col, text_col),
                     k, b)
 
 
-def _doc_stats(products: DataFrame, id_col: str, postings: DataFrame) -> DataFrame:
-    """Lengths from the postings (stemming keeps the token count; a product's distinct terms are
-    its postings), left-joined from the id column alone so empty documents get zeros without
-    tokenizing the names again."""
+def document_stats(ids: DataFrame, postings: DataFrame) -> DataFrame:
+    """Lengths of the products ``ids`` from their postings: stemming keeps the token count, and a
+    product's distinct terms are its postings.  Empty documents get zeros, without tokenizing
+    any name again."""
     per_doc = postings.groupBy("product_id").agg(
         F.sum("tf").cast("int").alias("doc_length"), F.count(F.lit(1)).cast("int").alias("num_unique_words"))
-    return products.select(F.col(id_col).alias("product_id")).join(per_doc, "product_id", "left").select(
-        "product_id",
-        F.coalesce("doc_length", F.lit(0)).alias("doc_length"),
-        F.coalesce("num_unique_words", F.lit(0)).alias("num_unique_words"),
-    )
+    return ids.select("product_id").join(per_doc, "product_id", "left").fillna(0, ["doc_length", "num_unique_words"])
 
 
 def write_index(products: DataFrame, folder: str, id_col: str = "product_id", text_col: str = "name",
@@ -113,16 +115,23 @@ def write_index(products: DataFrame, folder: str, id_col: str = "product_id", te
         .write.mode("overwrite").parquet(f"{folder}/postings")
     )
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings")
-    _doc_stats(products, id_col, postings).write.mode("overwrite").parquet(f"{folder}/doc_stats")
+    document_stats(products.select(F.col(id_col).alias("product_id")), postings).write.mode("overwrite").parquet(f"{folder}/doc_stats")
     ix.product_metadata(products, id_col, text_col).write.mode("overwrite").parquet(f"{folder}/metadata")
     doc_stats = spark.read.schema(DOC_STATS_SCHEMA).parquet(f"{folder}/doc_stats")
     ix.corpus_stats(doc_stats).coalesce(1).write.mode("overwrite").parquet(f"{folder}/corpus_stats")
     ix.document_frequencies(postings).write.mode("overwrite").parquet(f"{folder}/document_frequencies")
+    return write_weights(spark, folder, k, b)
+
+
+def write_weights(spark: SparkSession, folder: str, k: float = K1, b: float = B) -> LexicalIndex:
+    """Derive and write the two weight tables of a stored index; returns the index read back."""
     partial = read_index(spark, folder, with_weights=False)
     weights = lx.bm25_term_weights(partial.postings, partial.lengths(),
                                    lx.idf_weights(partial.document_frequencies, partial.corpus_stats),
                                    partial.corpus_stats, k, b)
     weights.sortWithinPartitions("term", "product_id").write.mode("overwrite").parquet(f"{folder}/term_weights")
+    stored = spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{folder}/term_weights")
+    lx.weight_bounds(stored).write.mode("overwrite").parquet(f"{folder}/weight_bounds")
     return read_index(spark, folder)
 
 
@@ -131,8 +140,8 @@ def read_index(spark: SparkSession, folder: str, with_weights: bool = True) -> L
     frames = {
         name: spark.read.schema(schema).parquet(f"{folder}/{name}")
         for name, schema in TABLES.items()
-        if with_weights or name != "term_weights"
+        if with_weights or name not in WEIGHT_TABLES
     }
     if not with_weights:
-        frames["term_weights"] = None
+        frames |= dict.fromkeys(WEIGHT_TABLES)
     return LexicalIndex(**frames)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "quarry") -> SparkSession:
@@ -47,3 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one job's written tables."""
     return f"{checkpoint_root(spark)}/quarry-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """The frame's rows from a table written now: used often, they are worked out once."""
+    path = work_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -76,21 +76,36 @@ def scan_landed_json(spark: SparkSession, root: str, run_date: str, multi_line:
     return _typed(records, run_date)
 
 
+# A JSON value that is no object or array.
+SCALAR = r'(?:"(?:[^"\\]|\\.)*+"|[^\s,{}\[\]"]+)'
+
+
+def _without_key(element: Column, key: str) -> Column:
+    """The object's text without this key, if the text names it once and with a plain value."""
+    entry = rf'"{key}"\s*:\s*{SCALAR}'
+    single = (F.regexp_count(element, F.lit(rf'"{key}"\s*:')) == 1) & F.get_json_object(element, f"$.{key}").isNotNull()
+    return F.when(single, F.regexp_replace(element, rf",\s*{entry}(?=\s*\}})|{entry}\s*,?", "")).otherwise(element)
+
+
 def stamped_element(element: Column, category_id: Column, category_name: Column) -> Column:
-    """The product JSON with ``categoryId`` and ``categoryName`` set to the request's values.
+    """The product JSON as received, with ``categoryId`` and ``categoryName`` set to the request's values.
 
-    Keys of these names that the element brings are replaced.  An element that is no object
-    (a JSON null, say) has no fields to keep; it becomes an object with the two keys alone, so
-    every element stays one record.
+    The two keys are added at the end of the element's own text, so repeated keys and the
+    spelling of numbers stay.  Keys of these names that the element brings are taken out; where
+    that can't be done on the text, the added ones come later and win.  An element that is no
+    object (a JSON null, say) becomes an object with the two keys alone, so every element stays
+    one record.
     """
-    fields = F.try_variant_get(F.try_parse_json(element), "$", "map<string,variant>")
-    own = F.map_filter(fields, lambda key, _: ~key.isin("categoryId", "categoryName"))
+    # Line breaks can only stand between JSON tokens, and each record has to be one line.
+    text = F.trim(F.regexp_replace(element, r"[\r\n]+", " "))
+    own = F.rtrim(_without_key(_without_key(text, "categoryId"), "categoryName"))
+    open_ = F.rtrim(own.substr(F.lit(1), F.length(own) - 1))
     stamp = F.to_json(
         F.struct(category_id.alias("categoryId"), category_name.alias("categoryName")),
         {"ignoreNullFields": "false"},
     )
-    kept = F.to_json(own, {"ignoreNullFields": "false"})
-    return F.when(F.size(own) > 0, F.concat(kept.substr(F.lit(1), F.length(kept) - 1), F.lit(","), stamp.substr(2, 1 << 30))).otherwise(stamp)
+    return F.when(~text.startswith("{") | text.isNull() | (open_ == "{"), stamp).otherwise(
+        F.concat(open_, F.lit(","), stamp.substr(2, 1 << 30)))
 
 
 def land_runs(batches: DataFrame, root: str) -> None:

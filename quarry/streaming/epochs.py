@@ -17,12 +17,17 @@ def write_epoch(frame: DataFrame, table: str, epoch: int) -> None:
     frame.write.mode("overwrite").parquet(f"{table}/epoch={epoch}")
 
 
+def missing_path(err: Exception) -> bool:
+    """Whether reading failed because nothing was written yet."""
+    return "PATH_NOT_FOUND" in str(err)
+
+
 def read_before(spark: SparkSession, table: str, schema: str, epoch: int | None = None) -> DataFrame:
     """Rows of ``table`` written by epochs before ``epoch`` (all epochs when ``None``)."""
     try:
         frame = spark.read.schema(f"{schema}, epoch bigint").parquet(table)
     except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
+        if not missing_path(err):
             raise
         return spark.createDataFrame([], f"{schema}, epoch bigint").drop("epoch")
     if epoch is not None:

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from quarry.operators import categories as ct
 from quarry.operators import paging as pg
 
@@ -218,3 +220,23 @@ def test_daily_run_without_a_crawl_state(spark, scratch):
     day = daily_ingest(trees, None, responses, spark.createDataFrame([], PRODUCT_SCHEMA), 1, scratch)
     assert sorted(r.product_id for r in day.products.collect()) == [0, 1, 2, 3]
     assert [(r.category_id, r.offset, r.complete) for r in day.crawl.crawl_state.collect()] == [(7, 4, True)]
+
+
+def test_landed_elements_keep_their_own_text(spark):
+    """Repeated keys, the spelling of numbers and nested keys stay; only the two stamps are new."""
+    from quarry.sources.landed import stamped_element
+
+    stamps = '"categoryId":7,"categoryName":"C"}'
+    expected = {
+        '{"id":1,"id":1,"name":"a"}': '{"id":1,"id":1,"name":"a",',
+        '{"price":12.50,"categoryName":"old","x":1e2}': '{"price":12.50,"x":1e2,',
+        '{"categoryId":null,"id":3}': '{"categoryId":null,"id":3,',
+        '{"n":{"categoryName":"in"}}': '{"n":{"categoryName":"in"},',
+        '{"t":"\\"categoryName\\": 3",\n"categoryName":"a,}b"}': '{"t":"\\"categoryName\\": 3",',
+        "{}": "{", "null": "{", '{"categoryId":5}': "{",
+    }
+    rows = spark.createDataFrame([(e,) for e in expected], "element string")
+    found = rows.select("element", stamped_element(F.col("element"), F.lit(7), F.lit("C")).alias("line"))
+    assert dict(map(tuple, found.collect())) == {e: start + stamps for e, start in expected.items()}
+    read = found.select(F.from_json("line", "id long, categoryId long, categoryName string").alias("r")).select("r.*")
+    assert all((r.categoryId, r.categoryName) == (7, "C") for r in read.collect())

@@ -182,3 +182,18 @@ def test_each_request_gets_its_own_count(spark):
              search_hybrid(index, requests, asked, vectors, products).collect()}
     # Query 3: product 1 is second and first, product 0 first, product 2 second.
     assert [fused[3, i] for i in (1, 2, 3)] == [(1, 2, 1), (0, 1, None), (2, None, 2)]
+
+
+def test_pruned_ranking_equals_scoring_every_match(spark, monkeypatch, scratch):
+    """A term that a third of all products hold, ties, a term of every product and counts per request."""
+    monkeypatch.setattr(lx, "BUCKET_PRODUCTS", 100)
+    names = [" ".join(["all"] + ["hot"] * (i % 3 == 0) + [f"word{i % 7}"] * (i % 2) + [f"fill{j}" for j in range(i % 11)]) for i in range(600)]
+    index = ib.write_index(spark.createDataFrame(list(enumerate(names)), "product_id long, name string"), scratch)
+    texts = [("hot", 5), ("all", 3), ("hot word3", 10), ("word1 fill9 hot", 1), ("fill0", 700), ("nowhere", 4)]
+    asked = spark.createDataFrame([(i, t, n) for i, (t, n) in enumerate(texts)], "query_id long, query string, n long")
+    found = sr.search_bm25(index, asked, n="n").drop("name").collect()
+    every = lx.top_n(sr.lexical_scores(index, asked.selectExpr("query as query_text")), None, "query_text").collect()
+    want = [(i, r.rank, r.product_id, r.score) for i, (t, n) in enumerate(texts) for r in every if r.query_text == t and r.rank <= n]
+    assert sorted(map(tuple, found)) == sorted(want)
+    few = sr.lexical_scores(index, asked.selectExpr("query as query_text", "n as most"))
+    assert few.where("query_text = 'hot'").count() < 100  # of 200 matches
