@@ -215,16 +215,22 @@ def _outside_pairs(groups: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(u, v)`` of members that may be similar enough, one of them outside its group's main class.
 
     Two sets share at most the shingles that aren't one's own, so each fits only partners up
-    to a size; members meet by classes of size.
+    to a size; members meet by classes of size.  A pair that shares several groups is taken in
+    the first of them.
     """
+    shared_by = groups.groupBy("node").agg(F.collect_list("pivot").alias("pivots"))  # one per band at most
+    groups = groups.join(shared_by, "node").withColumn("outside", F.col("label") != F.col("main"))
     step, open_ = F.log(F.lit(1 + SIZE_STEP)), F.col("n") - F.col("own")
     smallest, largest = F.col("n") * percent / 100, open_ * ((100 + percent) / percent) - F.col("n")
     classes = F.when(largest >= smallest, F.sequence(F.floor(F.log(smallest) / step), F.floor(F.log(largest) / step)))
-    sides = [rows.select("pivot", at.alias("class"), *(F.col(c).alias(f"{c}_{s}") for c in ("node", "label", "n", "fine")), open_.alias(f"open_{s}"))
-             for s, at, rows in (("a", F.explode(classes), groups.where("label <> main")), ("b", F.floor(F.log("n") / step), groups))]
+    columns = ("pivot", "node", "label", "n", "fine", "pivots", "outside")
+    sides = [rows.select(at.alias(f"class_{s}"), open_.alias(f"open_{s}"), *(F.col(c).alias(f"{c}_{s}") for c in columns))
+             for s, at, rows in (("a", F.explode(classes), groups.where("outside")), ("b", F.floor(F.log("n") / step), groups))]
     shared = F.least("open_a", "open_b")
     fits = (F.col("label_a") != F.col("label_b")) & (100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared))
-    return sides[0].join(sides[1], ["pivot", "class"]).where(fits & fine_likely("fine_a", "fine_b", percent)).select(
+    once = (~F.col("outside_b") | (F.col("node_a") < F.col("node_b"))) & (F.col("pivot_a") == F.array_min(F.array_intersect("pivots_a", "pivots_b")))
+    met = (F.col("pivot_a") == F.col("pivot_b")) & (F.col("class_a") == F.col("class_b"))
+    return sides[0].join(sides[1], met & fits & fine_likely("fine_a", "fine_b", percent) & once).select(
         F.least("node_a", "node_b").alias("u"), F.greatest("node_a", "node_b").alias("v")).distinct()
 
 
