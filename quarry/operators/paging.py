@@ -92,10 +92,14 @@ PRODUCT_FIELDS = (
 def kept_products(responses: DataFrame, accepted: DataFrame) -> DataFrame:
     """Every product element of every kept page, with the raw element and its parsed fields."""
     kept = accepted.where("kept").select(*PAGE_KEY)
-    pages = distinct_pages(responses).join(kept, PAGE_KEY, "left_semi")
+    return page_products(distinct_pages(responses).join(kept, PAGE_KEY, "left_semi"), "fetched_at")
+
+
+def page_products(pages: DataFrame, *extra: str) -> DataFrame:
+    """Every product element of the pages, raw and parsed; ``extra`` names page columns to keep."""
     parsed = F.from_json("body", "categoryName string, products array<string>")
     exploded = explode_elements(
-        pages, [*PAGE_KEY, "fetched_at", parsed.getField("categoryName").alias("category_name")],
+        pages, [*PAGE_KEY, *extra, parsed.getField("categoryName").alias("category_name")],
         parsed.getField("products"), "element", pos_alias="position",
     )
     fields = F.from_json("element", PRODUCT_FIELDS)
@@ -115,7 +119,7 @@ def kept_products(responses: DataFrame, accepted: DataFrame) -> DataFrame:
         fields.getField("isSellingFast").try_cast("boolean").alias("is_selling_fast"),
         fields.getField("facetGroupings").alias("facet_groups"),
         "element",
-        "fetched_at",
+        *extra,
     )
 
 

@@ -1,23 +1,24 @@
-"""Page responses as a stream: land a (run, category)'s products once its pages decide it.
+"""Page responses as a stream: land each page's products as soon as its run is known to keep it.
 
-Pages arrive out of order, late and twice.  A (run, category) is decided when its pages
-``1..k`` have all arrived and page ``k`` ends the crawl (an error, short or empty page) or
-``k`` is the call budget; until then its pages wait in the received-pages table.  Each
-micro-batch:
+A run keeps a category's pages ``1, 2, ...`` up to the first short or empty one; an error ends the
+category without being kept.  So page ``k`` can be judged once pages ``1 .. k-1`` have arrived, in
+whatever order, late or twice.  Spark keeps one small state per (run, category): the next page it
+waits for, and the pages that came too early.  A page that was judged leaves the state at once,
+and no batch reads an earlier one's pages again.
 
-1. appends its pages that were not received before (copies count once);
-2. re-evaluates only the (run, category) keys it touched and are not yet decided;
-3. appends the products of newly decided keys and records those keys as decided.
-
-Late copies of a decided key's pages are ignored.  When the source is drained,
-``flush_undecided`` settles the keys still waiting (a page that never came counts as an
-error), which gives exactly the batch result over the whole table.
+Pages behind one that never arrives stay in the state and are never landed, as in a batch over
+the whole table, so nothing has to be settled when the source ends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.operators import paging as pg
 from quarry.streaming.epochs import read_before, write_epoch
@@ -30,61 +31,39 @@ OUTPUT_SCHEMA = (
     "run_id bigint, category_id bigint, page_no int, position int, id bigint, name string, price double, "
     "category_name string"
 )
-KEY = ["run_id", "category_id"]
-PAGE_COLUMNS = [field.split()[0] for field in PAGE_SCHEMA.split(", ")]
-
-
-def decided_keys(pages: DataFrame, calls: int | None = None) -> DataFrame:
-    """(run, category) keys whose pages ``1..k`` have all arrived and page ``k`` stops.
-
-    With ``calls``, that many full pages also settle a key; without, it waits for more pages
-    or for the flush at the end.
-    """
+KEPT_SCHEMA = "run_id bigint, category_id bigint, page_no int, body string"
+# The next page to judge (0: the category has ended) and the early pages as JSON: number to [kind, body].
+STATE_SCHEMA = "next_page int, early string"
+ENDED = 0
+
+
+def judge_pages(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The pages of one (run, category) that can be kept now; early ones go to the state."""
+    next_page, early = state.get if state.exists else (1, "{}")
+    waiting = {int(number): page for number, page in json.loads(early).items()}
+    for batch in batches:
+        for number, kind, body in zip(batch["page_no"], batch["kind"], batch["body"]):
+            if next_page != ENDED and number >= next_page:
+                waiting[int(number)] = [kind, body]
+    kept = []
+    while next_page in waiting:
+        kind, body = waiting.pop(next_page)
+        if kind != "error":
+            kept.append((*key, next_page, body))
+        next_page = next_page + 1 if kind == "full" else ENDED
+    state.update((next_page, "{}" if next_page == ENDED else json.dumps(waiting)))
+    if kept:
+        yield pd.DataFrame(kept, columns=["run_id", "category_id", "page_no", "body"])
+
+
+def kept_pages(pages: DataFrame) -> DataFrame:
+    """The pages that their runs keep, of a stream of page responses."""
     kind, _, _ = pg.classify(F.col("body"))
-    order = Window.partitionBy(*KEY).orderBy("page_no")
-    classified = pg.distinct_pages(pages).select(
-        *KEY, "page_no", kind.alias("kind"), (F.row_number().over(order) == F.col("page_no")).alias("contiguous")
-    )
-    return (
-        classified.groupBy(*KEY)
-        .agg(
-            F.bool_or(F.col("contiguous") & (F.col("kind") != "full")).alias("stopped"),
-            F.count_if(F.col("contiguous") & (F.col("kind") == "full")).alias("full_prefix"),
-        )
-        .where(F.col("stopped") if calls is None else F.col("stopped") | (F.col("full_prefix") >= calls))
-        .select(*KEY)
-    )
-
-
-def _settle(pages: DataFrame, keys: DataFrame) -> DataFrame:
-    scoped = pages.join(keys, KEY, "left_semi")
-    return pg.explode_products(scoped, pg.accept_pages(scoped))
-
-
-def page_batch(state_root: str, calls: int | None = None):
-    """The ``foreachBatch`` function over page-response micro-batches."""
-    pages_t, decided_t, out_t = (f"{state_root}/{name}" for name in ("pages", "decided", "products"))
-
-    def run(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        received = read_before(spark, pages_t, PAGE_SCHEMA, epoch)
-        decided = read_before(spark, decided_t, "run_id bigint, category_id bigint", epoch)
-        fresh = (
-            pg.distinct_pages(batch.select(*PAGE_COLUMNS))
-            .join(received.select(*pg.PAGE_KEY), pg.PAGE_KEY, "left_anti")
-            .join(decided, KEY, "left_anti")
-        )
-        write_epoch(fresh, pages_t, epoch)
-        touched = fresh.select(*KEY).distinct()
-        pages = received.join(touched, KEY, "left_semi").unionByName(
-            spark.read.schema(PAGE_SCHEMA).parquet(f"{pages_t}/epoch={epoch}")
-        )
-        newly = decided_keys(pages, calls)
-        write_epoch(newly, decided_t, epoch)
-        now_decided = spark.read.schema("run_id bigint, category_id bigint").parquet(f"{decided_t}/epoch={epoch}")
-        write_epoch(_settle(pages, now_decided), out_t, epoch)
-
-    return run
+    # An error page is judged without its body, which may be long.
+    judged = pages.select(*pg.PAGE_KEY, kind.alias("kind"), "body").withColumn(
+        "body", F.when(F.col("kind") != "error", F.col("body")))
+    return judged.groupBy("run_id", "category_id").applyInPandasWithState(
+        judge_pages, KEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -97,26 +76,23 @@ def page_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1
     )
 
 
-def stream_page_responses(spark: SparkSession, source: str, state_root: str, checkpoint: str,
-                          max_files_per_trigger: int = 1, available_now: bool = True, calls: int | None = None):
-    """Start the page stream; returns the ``StreamingQuery``. Products land in ``state_root/products``."""
+def stream_page_responses(spark: SparkSession, source: str, products: str, checkpoint: str,
+                          max_files_per_trigger: int = 1, available_now: bool = True):
+    """Start the page stream into the table ``products``; returns the ``StreamingQuery``.
+
+    Each batch replaces its own part of the table, so a batch that runs again after a stop
+    repeats no row.
+    """
+    landed = pg.page_products(kept_pages(page_stream(spark, source, max_files_per_trigger))).select(*pg.EXPLODED_COLUMNS)
     writer = (
-        page_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(page_batch(state_root, calls))
+        landed.writeStream.outputMode("append")
+        .foreachBatch(lambda batch, epoch: write_epoch(batch, products, epoch))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
-def flush_undecided(spark: SparkSession, state_root: str) -> DataFrame:
-    """After the source is drained: settle every key still waiting and return all landed products.
-
-    Written as a final epoch-like partition named ``flush`` so running it twice is harmless.
-    """
-    pages = read_before(spark, f"{state_root}/pages", PAGE_SCHEMA)
-    decided = read_before(spark, f"{state_root}/decided", "run_id bigint, category_id bigint")
-    waiting = pages.select(*KEY).distinct().join(decided, KEY, "left_anti")
-    _settle(pages, waiting).write.mode("overwrite").parquet(f"{state_root}/flushed")
-    emitted = read_before(spark, f"{state_root}/products", OUTPUT_SCHEMA)
-    return emitted.unionByName(spark.read.schema(OUTPUT_SCHEMA).parquet(f"{state_root}/flushed"))
+def streamed_products(spark: SparkSession, products: str) -> DataFrame:
+    """All product rows that the stream has landed."""
+    return read_before(spark, products, OUTPUT_SCHEMA)

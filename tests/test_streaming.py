@@ -62,13 +62,14 @@ def _body(n):
 
 def test_page_stream_with_late_and_repeated_pages(spark, scratch):
     pages = [
-        (1, 1, 1, 0, 48), (1, 1, 2, 48, 48), (1, 1, 3, 96, 10),   # decided at page 3 (short)
+        (1, 1, 1, 0, 48), (1, 1, 2, 48, 48), (1, 1, 3, 96, 10),   # ends with page 3 (short)
         (1, 2, 1, 0, 48), (1, 2, 3, 96, 48),                      # page 2 never arrives
         (1, 3, 2, 48, 5), (1, 3, 1, 0, 48),                       # page 1 arrives late
         (2, 1, 1, 0, 0),                                          # empty first page
+        (2, 2, 3, 96, 9), (2, 2, 2, 48, None), (2, 2, 1, 0, 48),  # page 2 is an error and comes before page 1
     ]
-    rows = [(r, c, p, off, None, None, 200, _body(n)) for r, c, p, off, n in pages]
-    deliveries = [rows[0:2], rows[2:4] + rows[0:1], rows[4:6], rows[6:8] + rows[2:3]]
+    rows = [(r, c, p, off, None, None, 200, "busy" if n is None else _body(n)) for r, c, p, off, n in pages]
+    deliveries = [rows[0:2], rows[2:4] + rows[0:1], rows[4:6], rows[6:8] + rows[2:3] + rows[8:10], rows[10:] + rows[8:9]]
     source = os.path.join(scratch, "pages")
     for i, chunk in enumerate(deliveries):
         folder = os.path.join(source, f"bucket={i}")
@@ -81,8 +82,8 @@ def test_page_stream_with_late_and_repeated_pages(spark, scratch):
         q.awaitTermination(0.5)
     q.stop()
     page_stream.stream_page_responses(spark, source, state, ckpt).awaitTermination()
-    streamed = page_stream.flush_undecided(spark, state)
+    streamed = page_stream.streamed_products(spark, state)
     whole = spark.createDataFrame(rows, PAGE_ROWS)
     expected = pg.explode_products(whole, pg.accept_pages(whole))
     assert sorted(streamed.collect()) == sorted(expected.collect())
-    assert streamed.count() == 48 + 48 + 10 + 48 + 48 + 5
+    assert streamed.count() == 48 + 48 + 10 + 48 + 48 + 5 + 48
