@@ -18,11 +18,13 @@ from quarry.operators import lexical as lx
 from quarry.operators import paging as pg
 from quarry.operators import products as pr
 from quarry.operators import similar as sm
+from quarry.plans import crawl_audit as ca
 from quarry.plans import ingest
 from quarry.plans import reports as rp
 from quarry.plans import index_build as ib
 from quarry.plans import index_segments as sg
 from quarry.plans import search as sr
+from quarry.plans import suggestions
 from quarry.session import work_dir
 from quarry.sources.tables import Tables
 
@@ -337,6 +339,21 @@ def refresh_index_after_load(spark: SparkSession, folder: str) -> DataFrame:
     return ib.write_index(merged, work_dir(spark, "index")).postings
 
 
+def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored products up to date and index the new and renamed ones.
+
+    Besides the refreshed table, its index, the names to encode again and the rejected rows are stored.
+    """
+    t = Tables(spark, folder)
+    clean, rejects = pr.clean_products(t.landed_products)
+    out = work_dir(spark, "refreshed")
+    rejects.write.parquet(f"{out}/rejects")
+    refreshed = _store(pr.refresh_products(t.products, clean), f"{out}/products")
+    renamed = _store(refreshed.where(F.col("change").isin("new", "renamed")).select("product_id", "name"), f"{out}/to-encode")
+    ib.update_index(stored_index(spark, folder), refreshed, renamed, f"{out}/index")
+    return refreshed
+
+
 def index_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Index the stored products, then add each landed day's new ones as a segment of its own.
 
@@ -445,7 +462,18 @@ def product_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def query_reformulations(spark: SparkSession, folder: str) -> DataFrame:
     """Working queries to suggest for those that find nothing."""
-    return rp.query_reformulations(stored_index(spark, folder), Tables(spark, folder).search_requests)
+    return suggestions.query_reformulations(stored_index(spark, folder), Tables(spark, folder).search_requests)
+
+
+def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexed words to offer for query words that no product name contains."""
+    t = Tables(spark, folder)
+    return suggestions.spelling_suggestions(stored_index(spark, folder), t.products, t.search_requests)
+
+
+def query_completions(spark: SparkSession, folder: str) -> DataFrame:
+    """What a search box suggests while a query is typed, from logged queries that find products."""
+    return suggestions.query_completions(stored_index(spark, folder), Tables(spark, folder).search_requests)
 
 
 def category_crawl_eta(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,3 +499,26 @@ def bootstrap_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A new crawl state and product table from the category tree and all recorded runs."""
     t = Tables(spark, folder)
     return ingest.bootstrap_catalog(t.category_trees, t.page_responses, work_dir(spark, "bootstrap"))
+
+
+def crawl_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of each category's listing that no run fetched."""
+    responses = Tables(spark, folder).page_responses
+    return ca.crawl_gaps(responses, pg.accept_pages(responses))
+
+
+def lost_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Known products that search can't find, with the step that lost each."""
+    t = Tables(spark, folder)
+    return ca.lost_products(t.page_responses, t.landed_products, t.products)
+
+
+def crawled_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and JSON types of the crawled product records, day by day."""
+    responses = Tables(spark, folder).page_responses
+    return ca.crawled_field_profile(responses, pg.accept_pages(responses))
+
+
+def category_crawl_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories in the order that finds the most products soonest."""
+    return ca.category_crawl_order(Tables(spark, folder).landed_products)

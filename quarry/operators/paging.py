@@ -151,6 +151,17 @@ def crawl_progress(responses: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def listing_sizes(responses: DataFrame) -> DataFrame:
+    """``(category_id, item_count)``: the size that a category's latest usable page gives for its listing."""
+    kind, _, _ = classify(F.col("body"))
+    size = F.from_json("body", "itemCount bigint").getField("itemCount")
+    return (
+        responses.select("category_id", "fetched_at", "run_id", "page_no", kind.alias("kind"), size.alias("size"))
+        .where((F.col("kind") != "error") & (F.col("size") >= 0))
+        .groupBy("category_id").agg(F.max_by("size", F.struct("fetched_at", "run_id", "page_no")).alias("item_count"))
+    )
+
+
 def union_batches(exploded: DataFrame) -> DataFrame:
     """The run's single batch: every category's products together, duplicates kept."""
     return exploded.select("category_id", "page_no", "position", "id", "name", "price", "category_name")

@@ -9,6 +9,9 @@ of a window that would sort every copy.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,6 +96,31 @@ def append_new_products(table_path: str, clean: DataFrame, order: list[str] = LA
     return spark.read.schema(PRODUCT_SCHEMA).parquet(table_path)
 
 
+def refresh_products(products: DataFrame, clean: DataFrame) -> DataFrame:
+    """The product table with every product as its latest clean row has it, and what changed.
+
+    ``category_id`` stays as stored, since a product lands under several categories.  ``change``
+    is ``new``, ``renamed`` (another name), ``updated`` (other columns only) or ``same``.
+    """
+    order = F.struct(*LANDED_ORDER, *[c for c in PRODUCT_COLUMNS if c not in ("product_id", *LANDED_ORDER)])
+    latest = clean.groupBy("product_id").agg(F.max(order).alias("latest"))
+    before = products.select("product_id", F.struct(*PRODUCT_COLUMNS[1:]).alias("stored"))
+    both = before.join(latest, "product_id", "full_outer")
+    known, landed = F.col("stored").isNotNull(), F.col("latest").isNotNull()
+
+    def differs(column: str):
+        return ~F.col(f"stored.{column}").eqNullSafe(F.col(f"latest.{column}"))
+
+    others = [differs(c) for c in PRODUCT_COLUMNS if c not in ("product_id", "name", "category_id")]
+    change = (
+        F.when(~known, "new").when(~landed, "same").when(differs("name"), "renamed")
+        .when(reduce(or_, others), "updated").otherwise("same")
+    )
+    values = {c: F.when(landed, F.col(f"latest.{c}")).otherwise(F.col(f"stored.{c}")) for c in PRODUCT_COLUMNS[1:]}
+    values["category_id"] = F.when(known, F.col("stored.category_id")).otherwise(F.col("latest.category_id"))
+    return both.select("product_id", *[v.alias(c) for c, v in values.items()], change.alias("change"))
+
+
 def new_products_by_day(products: DataFrame, landed: DataFrame) -> DataFrame:
     """Per landed day: rows landed, rows rejected, products first added that day.
 

@@ -107,22 +107,35 @@ def write_index(products: DataFrame, folder: str, id_col: str = "product_id", te
     the token pipeline runs once and a lost executor recomputes from files, not from the
     whole lineage.  ``partitions`` is that of ``build_index``.
     """
-    spark = products.sparkSession
     filtered = _filtered_tokens(products, id_col, text_col, partitions)
-    (
-        ix.term_frequencies_from_tokens(filtered)
-        .sortWithinPartitions("term", "product_id")
-        .write.mode("overwrite").parquet(f"{folder}/postings")
-    )
-    postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings")
-    document_stats(products.select(F.col(id_col).alias("product_id")), postings).write.mode("overwrite").parquet(f"{folder}/doc_stats")
-    ix.product_metadata(products, id_col, text_col).write.mode("overwrite").parquet(f"{folder}/metadata")
+    return _write_tables(ix.term_frequencies_from_tokens(filtered), ix.product_metadata(products, id_col, text_col), folder, k, b)
+
+
+def _write_tables(postings: DataFrame, metadata: DataFrame, folder: str, k: float, b: float) -> LexicalIndex:
+    spark = postings.sparkSession
+    postings.sortWithinPartitions("term", "product_id").write.mode("overwrite").parquet(f"{folder}/postings")
+    written = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings")
+    document_stats(metadata, written).write.mode("overwrite").parquet(f"{folder}/doc_stats")
+    metadata.write.mode("overwrite").parquet(f"{folder}/metadata")
     doc_stats = spark.read.schema(DOC_STATS_SCHEMA).parquet(f"{folder}/doc_stats")
     ix.corpus_stats(doc_stats).coalesce(1).write.mode("overwrite").parquet(f"{folder}/corpus_stats")
-    ix.document_frequencies(postings).write.mode("overwrite").parquet(f"{folder}/document_frequencies")
+    ix.document_frequencies(written).write.mode("overwrite").parquet(f"{folder}/document_frequencies")
     return write_weights(spark, folder, k, b)
 
 
+def update_index(index: LexicalIndex, products: DataFrame, changed: DataFrame, folder: str,
+                 k: float = K1, b: float = B) -> LexicalIndex:
+    """The index of ``products`` written under a new folder, from an older index of most of them.
+
+    ``changed`` holds the ids that are new or have another name: only their names are analyzed,
+    and their old postings go.
+    """
+    fresh = ix.remove_stopwords(ix.tokenize_names(products.join(changed.select("product_id"), "product_id", "left_semi")))
+    kept = index.postings.join(changed.select("product_id"), "product_id", "left_anti")
+    postings = kept.unionByName(ix.term_frequencies_from_tokens(fresh))
+    return _write_tables(postings, ix.product_metadata(products), folder, k, b)
+
+
 def write_weights(spark: SparkSession, folder: str, k: float = K1, b: float = B) -> LexicalIndex:
     """Derive and write the two weight tables of a stored index; returns the index read back."""
     partial = read_index(spark, folder, with_weights=False)

@@ -158,7 +158,7 @@ def test_facets_count_every_match(spark):
 
 
 def test_suggestions_for_failing_queries(spark):
-    from quarry.plans.reports import query_reformulations
+    from quarry.plans.suggestions import query_reformulations
 
     _, index = _small_index(spark)
     asked = ["teal jug", "jug teal", "jug teal", "teal mug", "red jug teal", "green", "blue pan"]
