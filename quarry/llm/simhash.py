@@ -93,7 +93,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     # Whole-segment keys stand on both sides, so each such pair is taken once, by its order.
     once = (F.col("key") < F.lit(64 << 22)) | (F.col("a") < F.col("b"))
-    return sides[0].join(sides[1], "key").where(close & once).select("u", "v")
+    # Either side has some 35 keys per fingerprint, which size estimates leave out: never send one to all tasks.
+    return sides[0].join(sides[1].hint("merge"), "key").where(close & once).select("u", "v")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -75,6 +75,12 @@ def test_any_few_differing_bits_are_linked(spark, bits):
     assert {(2 * s, 2 * s + 1) for s in range(60)} <= links if bits <= 4 else not links
 
 
+def test_fingerprint_keys_are_never_sent_to_all_tasks(spark):
+    links = simhash.near_links(spark.range(100).selectExpr("id as node", "xxhash64(id) as bits"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan, plan
+
+
 def test_personal_data_spans_and_masking(spark):
     texts = [None, "", "mail a.b@mail.example.com now", "ip 10.0.0.1 and 300.1.1.1", "card 4111 1111 1111 1111", "call +1 (368) 555-0098.", "v 2.0"]
     rows = docs(spark, texts)
