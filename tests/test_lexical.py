@@ -197,3 +197,20 @@ def test_pruned_ranking_equals_scoring_every_match(spark, monkeypatch, scratch):
     assert sorted(map(tuple, found)) == sorted(want)
     few = sr.lexical_scores(index, asked.selectExpr("query as query_text", "n as most"))
     assert few.where("query_text = 'hot'").count() < 100  # of 200 matches
+
+
+def test_contributions_are_added_without_a_shuffle(spark, monkeypatch, scratch):
+    """Terms of many products make far more matches than there are postings; a query without an id keeps its scores."""
+    monkeypatch.setattr(lx, "POSTING_BLOCK", 50)
+    monkeypatch.setattr(lx, "QUERY_BLOCK", 2)
+    names = [(i, f"red {'mug' if i % 2 else 'cup'} w{i % 5}") for i in range(120)]
+    index = ib.write_index(spark.createDataFrame(names, "product_id long, name string"), scratch)
+    asked = spark.createDataFrame([(1, "red mug"), (None, "mug w1 w1"), (3, "red"), (4, "none")], "query_id long, query string")
+    weights = lx.query_term_weights(lx.query_terms(lx.analyze_queries(asked)), index.document_frequencies, index.corpus_stats)
+    scores = lx.bm25_scores(weights, index.term_weights, bounds=index.weight_bounds)
+    assert "hashpartitioning" not in scores._jdf.queryExecution().executedPlan().toString()
+    summed = lx.bm25_term_contributions(weights, index.term_weights).groupBy("query_id", "product_id").agg(F.sum("contribution"))
+    want = {(q, p): s for q, p, s in summed.collect()}
+    got = {(q, p): s for q, p, s in scores.collect()}
+    assert got.keys() == want.keys() and len(got) == 120 + 72 + 120
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
