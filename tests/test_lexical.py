@@ -214,3 +214,15 @@ def test_contributions_are_added_without_a_shuffle(spark, monkeypatch, scratch):
     got = {(q, p): s for q, p, s in scores.collect()}
     assert got.keys() == want.keys() and len(got) == 120 + 72 + 120
     assert all(abs(got[k] - want[k]) < 1e-12 for k in got)
+
+
+def test_matches_are_not_joined_to_lengths(spark):
+    """Lengths meet the postings before these meet the queries, since matches are far more numerous."""
+    counts = spark.createDataFrame([(1, "red", 1, 2), (2, "red", 2, 2)], "query_id long, term string, count long, query_length int")
+    postings = spark.createDataFrame([("red", 7, 1), ("red", 8, 2), ("mug", 8, 1)], "term string, product_id long, tf long")
+    lengths = spark.createDataFrame([(7, 1), (8, 3)], "product_id long, doc_length int")
+    found = lx.match_postings(counts, postings, lengths)
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert ["term" in joins[0], "product_id" in joins[1]] == [True, True]
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "red", 7, 1, 2, 1, 1), (1, "red", 8, 1, 2, 2, 3), (2, "red", 7, 2, 2, 1, 1), (2, "red", 8, 2, 2, 2, 3)]
