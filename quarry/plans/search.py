@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import explode_elements
 from quarry.operators import dense as dn
 from quarry.operators import embeddings as emb
+from quarry.operators import facets as fc
 from quarry.operators import lexical as lx
 from quarry.plans.index_build import LexicalIndex
 
@@ -129,15 +129,7 @@ def search_facets(index: LexicalIndex, requests: DataFrame, products: DataFrame)
     asked = lx.distinct_queries(requests)
     texts = lx.analyze_queries(asked.select(F.col("query").alias(TEXT_KEY), "query").distinct(), TEXT_KEY).select(
         TEXT_KEY, F.array_sort(F.array_distinct("terms")).alias("terms"))
-    matches = (
-        explode_elements(texts.select("terms").distinct(), ["terms"], "terms", "term")
-        .join(index.postings.select("term", ID), "term").select("terms", ID).distinct()
-    )
-    entries = F.array_distinct(F.filter("facet_groups", lambda e: e["type"].isNotNull() & e["value"].isNotNull()))
-    facets = explode_elements(products.select(ID, entries.alias("entries")), [ID], "entries", "entry")
-    counted = matches.join(facets, ID).groupBy(
-        "terms", F.col("entry.type").alias("facet_type"), F.col("entry.value").alias("facet_value")
-    ).agg(F.count(F.lit(1)).alias("products"))
+    counted = fc.facet_counts(texts.select("terms").distinct(), index.postings, products)
     return asked.withColumnRenamed("query", TEXT_KEY).join(texts, TEXT_KEY).join(counted, "terms").select(
         "query_id", "facet_type", "facet_value", "products")
 

@@ -226,3 +226,23 @@ def test_matches_are_not_joined_to_lengths(spark):
     assert ["term" in joins[0], "product_id" in joins[1]] == [True, True]
     assert sorted(map(tuple, found.collect())) == [
         (1, "red", 7, 1, 2, 1, 1), (1, "red", 8, 1, 2, 2, 3), (2, "red", 7, 2, 2, 1, 1), (2, "red", 8, 2, 2, 2, 3)]
+
+
+def test_facets_are_counted_without_shuffling_matches(spark, monkeypatch):
+    from quarry.operators import facets
+    from quarry.plans.search import search_facets
+
+    monkeypatch.setattr(facets, "SET_BLOCK", 2)
+    monkeypatch.setattr(facets, "PRODUCT_BLOCK", 7)
+    rows = [(i, f"red {'mug' if i % 2 else 'cup'} w{i % 5}", [("size", f"s{i % 3}"), ("fit", f"s{i % 2}")] if i % 4 else None) for i in range(60)]
+    products = spark.createDataFrame(rows, "product_id long, name string, facet_groups array<struct<type:string,value:string>>")
+    texts = {1: "red", 2: "mug", 3: "w1 w2", 4: "mug w4 other", None: "cup"}
+    found = search_facets(ib.build_index(products), spark.createDataFrame(list(texts.items()), "query_id long, query string"), products)
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert not any("product_id" in line for line in exchanges)
+    want = {}
+    for query, text in texts.items():
+        for _, name, entries in rows:
+            for entry in entries or [] if set(text.split()) & set(name.split()) else []:
+                want[query, *entry] = want.get((query, *entry), 0) + 1
+    assert {tuple(r)[:3]: r.products for r in found.collect()} == want
