@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.pieces import slices
+from quarry.llm.storage import small_batches
 
 DIMENSIONS = 1024
 SEED = 7
@@ -127,7 +128,8 @@ def language_profiles(labelled: DataFrame, text_col: str = "text", label_col: st
                     yield pd.DataFrame({"lang": lang, "gram": grams, "n": np.bincount(which, weights=times, minlength=len(grams)).astype(np.int64)})
 
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("lang")).dropna()
-    counts = rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    with small_batches(labelled.sparkSession):
+        counts = rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     profiles = {}
     for lang, part in counts.groupby("lang"):
         bundle = np.zeros(DIMENSIONS)

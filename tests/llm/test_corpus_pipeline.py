@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from quarry.llm.storage import BATCH_BYTES, BATCH_LIMIT, stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PASSAGE = " ".join(f"passage{i}" for i in range(20))
@@ -79,3 +80,15 @@ def test_ids_that_decode_to_another_text_are_an_error(spark, scratch, monkeypatc
     monkeypatch.setattr(pipeline.byte_bpe, "encode", lambda *given, **more: encode(*given, **more).withColumn("decoded", F.lit(b"other words")))
     with pytest.raises(Exception, match="don't decode to the text of document 7"):
         pipeline.tokenized(spark, docs(spark, [(7, "some words")]), scratch).collect()
+
+
+def test_stored_tables_reach_python_in_batches_of_bounded_size(spark):
+    def longest(batches):
+        for rows in batches:
+            yield rows.assign(size=rows["text"].str.len().sum())[["size"]]
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("long text "), 1000).alias("text"))
+    sizes = stored(texts.mapInPandas(longest, "size long"), "sizes")
+    assert sizes.count() == 3000
+    assert sizes.agg(F.max("size")).first()[0] < 2 * BATCH_BYTES
+    assert spark.conf.get(BATCH_LIMIT, None) is None
