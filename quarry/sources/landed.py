@@ -42,7 +42,8 @@ def archive_landed(spark: SparkSession, root: str, archive: str) -> DataFrame:
     files = spark.read.schema(schema).option("multiLine", "true").json(root)
     records = files.withColumn("id", product_id(F.col("id"))).select(*LANDED_COLUMNS)
     table = records.groupBy(*LANDED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    table.write.mode("overwrite").partitionBy("run_date").parquet(archive)
+    # A day's rows are brought together first, in parts of even size: otherwise every task writes a file for every day.
+    table.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date").parquet(archive)
     return spark.read.schema(table.schema).parquet(archive).select(*table.columns)
 
 
