@@ -1,16 +1,16 @@
 """Exact highest inner products by a three-phase uniform threshold over segments of the vectors.
 
-Each vector is cut into ``SEGMENTS`` parts, and a site scores one part for a block of queries
-against a block of vectors.
+Each vector is cut into ``SEGMENTS`` parts.  Both tables are packed into stored blocks once, and
+tasks read the pairs of blocks from there.
 
-1. Every site lists its best partial scores; the vectors listed are scored in full, and the
-   k-th best of them is a cutoff that no true result falls below.
-2. Sites get the cutoff.  A result reaches an even share of it in some segment, so each site
-   sends the entries that do, unless the lengths of the other parts rule them out.
-3. The entries collected are scored in full and ranked.
+1. For every segment, a block of vectors lists its best partial scores; the vectors listed are
+   scored in full, and the k-th best of them is a cutoff that no true result falls below.
+2. A result reaches an even share of the cutoff in some segment, so only entries that do are collected.
+3. The entries collected are scored in full, and those that reach the cutoff are ranked.
 
-Equal vectors are scored once; each stands for its smallest ids, of which a query can need
-no more than ``k + 1``.
+The parts of a vector lie together, so entries are summed up where they arise: what is shuffled
+are a task's ``k`` best of each query, however many entries were collected.  Equal vectors are
+scored once; each stands for its smallest ids, of which a query can need no more than ``k + 1``.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
@@ -27,46 +26,50 @@ from quarry.llm.storage import stored
 SEGMENTS = 2
 QUERY_BLOCK = 1024
 VECTOR_BLOCK = 8192
+# Queries of a block that are scored at a time, which bounds a task's memory.
+QUERY_SLICE = 128
 
 
-def _length(values: Column) -> Column:
-    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
+def _blocks(frame: DataFrame, key: str, size: int, name: str) -> DataFrame:
+    """About ``size`` rows of the frame in an array ``name``, stored since each block meets all of the other side."""
+    count = max(1, math.ceil(frame.count() / size))
+    number = F.pmod(F.xxhash64(key), F.lit(count)).alias("number")
+    rows = frame.select(number, F.struct(*frame.columns).alias("row")).repartition(count, "number")
+    return stored(rows.groupBy("number").agg(F.collect_list("row").alias(name)).select(name), f"top-{name}")
 
 
-def _parts(frame: DataFrame, key: str, size: int, own: str, own_blocks: int, other: str, other_blocks: int, *keep: str) -> DataFrame:
-    """One row per segment and block of the other side: the segment's values and the length of the rest."""
-    width = math.ceil(size / SEGMENTS)
-    segments = []
-    for s in range(SEGMENTS):
-        rest = F.concat(F.slice("values", 1, s * width), F.slice("values", (s + 1) * width + 1, size))
-        segments.append(F.struct(F.lit(s).alias("segment"), F.slice("values", s * width + 1, width).alias("part"), _length(rest).alias("rest")))
-    spread = frame.select(F.col(key).alias("key"), *keep, F.pmod(F.xxhash64(key), F.lit(own_blocks)).cast("int").alias(own),
-                          F.explode(F.array(*segments)).alias("s"))
-    return spread.select("key", *keep, own, "s.*", F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other))
+def _scored(queries: DataFrame, vectors: DataFrame, size: int, choose) -> DataFrame:
+    """``(query_id, vec_id, score)`` of the entries that ``choose(partial scores by segment, cutoffs)`` marks."""
+    width = max(1, math.ceil(size / SEGMENTS))
 
+    def sites(batches):
+        import pyarrow as pa
 
-def _at_sites(queries: DataFrame, vectors: DataFrame, choose) -> DataFrame:
-    """``choose(partial scores, queries, vectors)`` marks the entries that each site sends."""
+        def matrix(block):
+            # Doubles hold the integer sums exactly.
+            return block.field("values").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(block), size)
 
-    def site(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or v.empty:
-            return pd.DataFrame({"segment": [], "query_id": [], "node": [], "partial": []})
-        # Doubles hold these integer sums exactly.
-        partial = np.array(q["part"].tolist(), dtype=float) @ np.array(v["part"].tolist(), dtype=float).T
-        row, column = np.nonzero(choose(partial, q, v))
-        return pd.DataFrame({"segment": q["segment"].iloc[0], "query_id": q["key"].to_numpy()[row], "node": v["key"].to_numpy()[column],
-                             "partial": partial[row, column].astype(np.int64)})
+        for batch in batches:
+            for asked, held in zip(batch.column("queries"), batch.column("vectors")):
+                asked, held = asked.values, held.values
+                told, those = matrix(asked), matrix(held)
+                cutoffs = asked.field("cutoff").to_numpy(zero_copy_only=False).astype(float)[:, None]
+                for at in range(0, len(asked), QUERY_SLICE):
+                    here = slice(at, at + QUERY_SLICE)
+                    partial = [told[here, s: s + width] @ those[:, s: s + width].T for s in range(0, max(size, 1), width)]
+                    row, column = np.nonzero(choose(partial, cutoffs[here]))
+                    yield pa.RecordBatch.from_arrays(
+                        [asked.field("query_id").take(pa.array(row + at)), held.field("ids").take(pa.array(column)),
+                         pa.array(sum(p[row, column] for p in partial).astype(np.int64))], names=["query_id", "ids", "score"])
 
-    keys = ["segment", "qb", "vb"]
-    return queries.groupBy(*keys).cogroup(vectors.groupBy(*keys)).applyInPandas(
-        site, "segment int, query_id long, node long, partial long")
+    found = queries.crossJoin(vectors).mapInArrow(sites, "query_id long, ids array<long>, score long")
+    return found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id")
 
 
-def _scored(pairs: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Full scores of ``(query_id, node)`` pairs, one row per id that the vector stands for, without the query's own."""
-    dot = F.aggregate(F.zip_with("asked", "values", lambda a, b: a * b), F.lit(0).cast("long"), lambda s, x: s + x)
-    full = pairs.join(queries.select("query_id", F.col("values").alias("asked")), "query_id").join(vectors, "node")
-    return full.select("query_id", dot.alias("score"), F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
+def _ranked(scores: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each query; Spark cuts every task's rows to them before it shuffles."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "values") -> DataFrame:
@@ -86,30 +89,23 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int, id_col: s
     first = Window.partitionBy("values").orderBy("vec_id")
     distinct = stored(every.where(F.size("values") == size).withColumn("n", F.row_number().over(first)).where(F.col("n") <= k + 1)
                       .groupBy("values").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
-                      .select(F.col("ids")[0].alias("node"), "ids", "values"), "top-vectors")
-    asked = stored(usable(queries, "query_id").where(F.size("values") == size), "top-queries")
-    qb, vb = max(1, math.ceil(asked.count() / QUERY_BLOCK)), max(1, math.ceil(distinct.count() / VECTOR_BLOCK))
-    sites = _parts(distinct, "node", size, "vb", vb, "qb", qb)
-
-    def best(partial: np.ndarray, q: pd.DataFrame, v: pd.DataFrame) -> np.ndarray:
-        chosen = np.zeros(partial.shape, dtype=bool)
-        top = np.argpartition(-partial, min(k, partial.shape[1] - 1), axis=1)[:, : k + 1]
-        np.put_along_axis(chosen, top, True, axis=1)
+                      .select("ids", "values"), "top-distinct")
+    asked = stored(usable(queries, "query_id").where(F.size("values") == size), "top-asked")
+    blocks = _blocks(distinct, "values", VECTOR_BLOCK, "vectors")
+
+    def best(partial: list[np.ndarray], cutoffs: np.ndarray) -> np.ndarray:
+        chosen = np.zeros(partial[0].shape, dtype=bool)
+        for scores in partial:
+            top = np.argpartition(-scores, min(k, scores.shape[1] - 1), axis=1)[:, : k + 1]
+            np.put_along_axis(chosen, top, True, axis=1)
         return chosen
 
-    lists = _at_sites(_parts(asked, "query_id", size, "qb", qb, "vb", vb), sites, best)
-    leading = Window.partitionBy("query_id", "segment").orderBy(F.desc("partial"), "node")
-    listed = lists.withColumn("n", F.row_number().over(leading)).where(F.col("n") <= k + 1).select("query_id", "node").distinct()
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    cutoffs = _scored(listed, asked, distinct).withColumn("n", F.row_number().over(ranking)).where(F.col("n") == k).select(
-        "query_id", F.col("score").alias("cutoff"))
-
-    def sufficient(partial: np.ndarray, q: pd.DataFrame, v: pd.DataFrame) -> np.ndarray:
-        cutoff = q["cutoff"].to_numpy(dtype=float)[:, None]  # not a number where there are fewer than k others
-        most = partial + np.outer(q["rest"], v["rest"]) * (1 + 1e-9) + 1e-6
-        return ~((partial * SEGMENTS < cutoff) | (most < cutoff))
-
-    told = stored(asked.join(cutoffs, "query_id", "left"), "top-cutoffs")
-    collected = _at_sites(_parts(told, "query_id", size, "qb", qb, "vb", vb, "cutoff"), sites, sufficient)
-    final = _scored(collected.select("query_id", "node").distinct(), asked, distinct)
-    return final.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def sufficient(partial: list[np.ndarray], cutoffs: np.ndarray) -> np.ndarray:
+        # A cutoff is not a number where there are fewer than k others: nothing is below it.
+        collected = np.logical_or.reduce([~(scores * len(partial) < cutoffs) for scores in partial])
+        return collected & ~(sum(partial) < cutoffs)
+
+    untold = _blocks(asked.withColumn("cutoff", F.lit(None).cast("long")), "query_id", QUERY_BLOCK, "queries")
+    cutoffs = _ranked(_scored(untold, blocks, size, best), k).where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
+    told = _blocks(stored(asked.join(cutoffs, "query_id", "left"), "top-cutoffs"), "query_id", QUERY_BLOCK, "queries")
+    return _ranked(_scored(told, blocks, size, sufficient), k).select("query_id", "rank", "vec_id", "score")

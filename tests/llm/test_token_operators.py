@@ -73,3 +73,13 @@ def test_top_scores_of_tiny_tables(spark):
     one = spark.createDataFrame([(0, [1, 2])], "vec_id long, values array<long>")
     assert top_scores.top_inner_products(one, one, k=5).collect() == []
     assert top_scores.top_inner_products(one.limit(0), one, k=5).collect() == []
+
+
+def test_top_scores_shuffle_only_leaders(spark):
+    values = np.random.default_rng(4).integers(-9, 9, size=(200, 6)).tolist()
+    vectors = spark.createDataFrame(list(enumerate(values)), "vec_id long, values array<long>")
+    found = top_scores.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    # Spark cuts each task's rows to the best of a query before that exchange.
+    assert plan.index("Exchange hashpartitioning") < plan.rindex("WindowGroupLimit")
