@@ -57,7 +57,11 @@ def judge_pages(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def kept_pages(pages: DataFrame) -> DataFrame:
-    """The pages that their runs keep, of a stream of page responses."""
+    """The pages that their runs keep, of a stream of page responses.
+
+    Pages are dealt to their groups' tasks before their bodies are parsed: a batch is often one file, which one task reads.
+    """
+    pages = pages.repartition("run_id", "category_id")
     kind, _, _ = pg.classify(F.col("body"))
     # An error page is judged without its body, which may be long.
     judged = pages.select(*pg.PAGE_KEY, kind.alias("kind"), "body").withColumn(

@@ -87,3 +87,9 @@ def test_page_stream_with_late_and_repeated_pages(spark, scratch):
     expected = pg.explode_products(whole, pg.accept_pages(whole))
     assert sorted(streamed.collect()) == sorted(expected.collect())
     assert streamed.count() == 48 + 48 + 10 + 48 + 48 + 5 + 48
+
+
+def test_pages_are_dealt_to_tasks_before_their_bodies_are_parsed(spark, scratch):
+    pages = page_stream.kept_pages(page_stream.page_stream(spark, scratch))
+    plan = pages._jdf.queryExecution().analyzed().toString()
+    assert plan.index(" AS kind") < plan.index("RepartitionByExpression [run_id")
